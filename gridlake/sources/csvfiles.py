@@ -62,41 +62,37 @@ def _unquote(raw: Column) -> Column:
 
 def parse_csv_lines(lines: DataFrame) -> DataFrame:
     """Data lines (header skipped) with typed fields and a ``problem`` per line
-    (null when the line is good)."""
+    (null when the line is good: seven fields, a meter id, an ISO date-time and
+    each measure empty or a finite decimal number)."""
     data = lines.filter(F.col("line_no") > 1)
-    fields = F.regexp_extract_all(F.col("line"), F.lit(_FIELD), 1)
-    parts = data.withColumn("_f", fields)
-    well_formed = (F.array_join("_f", ",") == F.col("line")) & (F.size("_f") == len(CSV_FIELDS))
-    cols = []
-    for i, name in enumerate(CSV_FIELDS):
-        raw = F.col("_f")[i]
-        cols.append(_unquote(raw).alias(f"_{name}"))
-    parsed = parts.select("file_name", "line_no", "line", well_formed.alias("_ok"), *cols)
-    ts_text = F.col("_timestamp")
-    ts = F.when(ts_text.rlike(ISO_DATETIME), ts_text.try_cast("timestamp"))
-    checks = [
-        (~F.col("_ok"), "field_count"),
-        (F.col("_meter_id").isNull(), "missing_meter_id"),
-        (ts.isNull(), "bad_timestamp"),
-    ]
-    values = {}
-    for m in MEASURES:
-        text = F.col(f"_{m}")
-        v = text.try_cast("double")
-        good = text.isNull() | (text.rlike(_DECIMAL) & v.isNotNull() & ~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))))
-        checks.append((~good, f"bad_{m}"))
-        values[m] = v
-    problem = None
-    for cond, label in reversed(checks):
-        problem = F.when(cond, label) if problem is None else F.when(cond, label).otherwise(problem)
-    return parsed.select(
+    fields = data.select(
+        "file_name", "line_no", "line", F.regexp_extract_all(F.col("line"), F.lit(_FIELD), 1).alias("_f")
+    )
+    texts = fields.select(
+        "file_name",
+        "line_no",
+        ((F.array_join("_f", ",") == F.col("line")) & (F.size("_f") == len(CSV_FIELDS))).alias("_ok"),
+        *[_unquote(F.col("_f")[i]).alias(name) for i, name in enumerate(CSV_FIELDS)],
+    )
+    ts = F.when(F.col("timestamp").rlike(ISO_DATETIME), F.col("timestamp").try_cast("timestamp"))
+    typed = texts.select(
         "file_name",
         "line_no",
-        F.col("_meter_id").alias("meter_id"),
+        "_ok",
+        "meter_id",
         ts.alias("timestamp"),
-        *[values[m].alias(m) for m in MEASURES],
-        problem.alias("problem"),
+        *[F.col(m).alias(f"_{m}") for m in MEASURES],
+        *[F.col(m).try_cast("double").alias(m) for m in MEASURES],
+    )
+    problem = F.when(~F.col("_ok"), "field_count").when(F.col("meter_id").isNull(), "missing_meter_id").when(
+        F.col("timestamp").isNull(), "bad_timestamp"
     )
+    for m in MEASURES:
+        text, v = F.col(f"_{m}"), F.col(m)
+        problem = problem.when(
+            text.isNotNull() & ~(text.rlike(_DECIMAL) & (F.abs(v) < F.lit(float("inf")))), f"bad_{m}"
+        )
+    return typed.select("file_name", "line_no", "meter_id", "timestamp", *MEASURES, problem.alias("problem"))
 
 
 def judge_files(lines: DataFrame) -> tuple[DataFrame, DataFrame]:

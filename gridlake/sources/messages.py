@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlake.functions.text import TOPIC_PREFIX, topic_for
+from gridlake.sources.files import stream_location
 from gridlake.schema import CORRUPT_COLUMN, MEASURE_DECIMALS, MEASURES, MESSAGES, PAYLOAD, PAYLOAD_KEYS
 
 JSON_OPTIONS = {
@@ -45,7 +46,8 @@ def read_messages(spark: SparkSession, path: str, stream: bool = False, max_file
         reader = spark.readStream.schema(MESSAGES)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        return reader.parquet(path)
+        reader, location = stream_location(spark, reader, path)
+        return reader.parquet(location)
     return spark.read.schema(MESSAGES).parquet(path)
 
 
