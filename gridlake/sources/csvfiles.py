@@ -72,7 +72,7 @@ def parse_csv_lines(lines: DataFrame) -> DataFrame:
         "file_name",
         "line_no",
         ((F.array_join("_f", ",") == F.col("line")) & (F.size("_f") == len(CSV_FIELDS))).alias("_ok"),
-        *[_unquote(F.col("_f")[i]).alias(name) for i, name in enumerate(CSV_FIELDS)],
+        *[_unquote(F.get("_f", i)).alias(name) for i, name in enumerate(CSV_FIELDS)],
     )
     ts = F.when(F.col("timestamp").rlike(ISO_DATETIME), F.col("timestamp").try_cast("timestamp"))
     typed = texts.select(

@@ -112,7 +112,9 @@ def refresh_rollup(
     empty = spark.createDataFrame([], ROLLUP)
     for c in chunks:
         if c not in present:
-            empty.write.mode("overwrite").parquet(f"{path}/chunk_start={c}")
+            empty.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
+                f"{path}/chunk_start={c}"
+            )
     spark.catalog.refreshByPath(path)
     return {"width": width, "start": lo, "end": hi, "chunks": chunks}
 

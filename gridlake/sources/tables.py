@@ -356,6 +356,7 @@ def compact_cold(
             .partitionBy("load")
             .option("compression", compression)
             .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
             .parquet(f"{path}/chunk_start={start}")
         )
     spark.catalog.refreshByPath(path)
