@@ -52,3 +52,38 @@ def rollup_policy_tick(spark: SparkSession, data_dir: str) -> DataFrame:
     for w, p in paths.items():
         policy_tick(spark, readings, p, w, REPORT_AS_OF)
     return open_rollup_tables(spark, paths)
+
+
+def _window_sql(table: str, bucket_sql: str, lo: datetime, hi: datetime, width: str | None = None) -> str:
+    tag = f"'{width}' AS width, " if width else ""
+    lo_s, hi_s = lo.strftime("%Y-%m-%d %H:%M:%S+00"), hi.strftime("%Y-%m-%d %H:%M:%S+00")
+    return f"""
+SELECT {tag}meter_id, bucket, avg_power, max_power, total_energy FROM {table}
+WHERE NOT (bucket >= TIMESTAMPTZ '{lo_s}' AND bucket < TIMESTAMPTZ '{hi_s}')
+UNION ALL
+SELECT {tag}meter_id, {bucket_sql} AS bucket, avg(power) AS avg_power, max(power) AS max_power, sum(energy) AS total_energy
+FROM energy_readings
+WHERE "timestamp" >= TIMESTAMPTZ '{lo_s}' AND "timestamp" < TIMESTAMPTZ '{hi_s}'
+GROUP BY ALL
+"""
+
+
+def _bucket_sql(width: str) -> str:
+    from gridlake.operators.consumption import BUCKET_1D_SQL, BUCKET_1H_SQL, BUCKET_15M_SQL
+
+    return {"15 minutes": BUCKET_15M_SQL, "1 hour": BUCKET_1H_SQL, "1 day": BUCKET_1D_SQL}[width]
+
+
+REFRESH_ROLLUP_WINDOW_SQL = _window_sql("stored_rollup_1h", _bucket_sql("1 hour"), WINDOW_START, WINDOW_END)
+
+
+def _tick_sql() -> str:
+    from gridlake.operators.rollups import POLICIES
+
+    return "\nUNION ALL\n".join(
+        f"SELECT * FROM ({_window_sql(STORED_ROLLUPS[w], _bucket_sql(w), *POLICIES[w].window(REPORT_AS_OF), width=w)})"
+        for w in WIDTHS
+    )
+
+
+ROLLUP_POLICY_TICK_SQL = _tick_sql()
