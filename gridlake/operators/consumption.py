@@ -25,7 +25,7 @@ from gridlake.operators.filters import between, dashboard_range, for_meter, sinc
 AS_OF_SQL = "TIMESTAMPTZ '2027-01-04 21:07:00+00'"
 
 
-def _bucket_sql(width_us: int, col: str = '"timestamp"') -> str:
+def bucket_sql(width_us: int, col: str = '"timestamp"') -> str:
     return f"to_timestamp((epoch_us({col}) - (((epoch_us({col}) % {width_us}) + {width_us}) % {width_us})) / 1000000)"
 
 
@@ -33,9 +33,9 @@ def _month_sql(col: str = '"timestamp"') -> str:
     return f"(date_trunc('month', {col} AT TIME ZONE 'UTC') AT TIME ZONE 'UTC')"
 
 
-BUCKET_15M_SQL = _bucket_sql(900_000_000)
-BUCKET_1H_SQL = _bucket_sql(3_600_000_000)
-BUCKET_1D_SQL = _bucket_sql(86_400_000_000)
+BUCKET_15M_SQL = bucket_sql(900_000_000)
+BUCKET_1H_SQL = bucket_sql(3_600_000_000)
+BUCKET_1D_SQL = bucket_sql(86_400_000_000)
 MONTH_SQL = _month_sql()
 
 

@@ -243,3 +243,20 @@ def file_listing(spark: SparkSession, tables: dict[str, str], snapshot: str) ->
         )
         out = df if out is None else out.unionByName(df)
     return out
+
+
+def _pretty_sql(b: str) -> str:
+    h = f"({b} // 512)"
+    return f"""CASE WHEN {b} < 10240 THEN CAST({b} AS VARCHAR) || ' bytes'
+            WHEN {h} < 20480 THEN CAST(({h} + 1) // 2 AS VARCHAR) || ' kB'
+            WHEN {h} // 1024 < 20480 THEN CAST(({h} // 1024 + 1) // 2 AS VARCHAR) || ' MB'
+            WHEN {h} // 1048576 < 20480 THEN CAST(({h} // 1048576 + 1) // 2 AS VARCHAR) || ' GB'
+            ELSE CAST(({h} // 1073741824 + 1) // 2 AS VARCHAR) || ' TB' END"""
+
+
+STORAGE_STATS_SQL = f"""
+WITH f AS (SELECT table_name, sum(bytes) AS b, count(DISTINCT chunk_start) AS n
+           FROM storage_files WHERE snapshot = 'after' GROUP BY 1)
+SELECT l.table_name, {_pretty_sql('CAST(coalesce(f.b, 0) AS BIGINT)')} AS size, CAST(f.n AS BIGINT) AS chunk_count
+FROM table_layouts l LEFT JOIN f USING (table_name) WHERE l.kind = 'readings'
+"""

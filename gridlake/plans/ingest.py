@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gridlake.operators.rollups import WIDTHS
 from gridlake.plans import read_source, table_path
 from gridlake.schema import MEASURES, READING_COLUMNS
-from gridlake.session import configure, work_dir
+from gridlake.session import configure, materialize, work_dir
 from gridlake.sources import csvfiles, messages
 from gridlake.sources.rollup_tables import open_rollup_tables, write_rollup_table
 from gridlake.operators.rollups import all_rollups
@@ -117,10 +117,34 @@ def backfill_then_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rebuild_rollups(spark: SparkSession, r: DataFrame, base: str) -> dict[str, str]:
     """Replace the three rollup tables under ``base`` from one scan of ``r``."""
-    every = all_rollups(r).checkpoint()
+    every = materialize(all_rollups(r))
     paths = {}
     for w in WIDTHS:
         p = f"{base}/rollup_{w.replace(' ', '_')}"
         write_rollup_table(every.filter(F.col("width") == F.lit(w)).drop("width"), p, w)
         paths[w] = p
     return paths
+
+
+READ_METER_TOPICS_SQL = """
+SELECT topic, payload, received_at FROM meter_messages
+WHERE topic = 'energy/meters' OR starts_with(topic, 'energy/meters/')
+"""
+
+
+def _fixed_sql(col: str, decimals: int) -> str:
+    return f"CASE WHEN {col} IS NULL THEN NULL ELSE printf('%.{decimals}f', {col}) END AS {col}"
+
+
+EXPORT_READINGS_CSV_SQL = f"""
+SELECT meter_id, strftime("timestamp" AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%f') AS "timestamp",
+       {_fixed_sql('power', 4)}, {_fixed_sql('voltage', 2)}, {_fixed_sql('current', 3)},
+       {_fixed_sql('frequency', 3)}, {_fixed_sql('energy', 6)}
+FROM energy_readings
+"""
+
+REPLAY_READINGS_THROUGH_INGEST_SQL = """
+SELECT meter_id, "timestamp", round(power, 4) AS power, round(voltage, 2) AS voltage, round(current, 3) AS current,
+       round(frequency, 3) AS frequency, round(energy, 6) AS energy
+FROM energy_readings WHERE meter_id <> ''
+"""

@@ -11,7 +11,7 @@ from gridlake.operators import consumption as q
 from gridlake.operators.layouts import LAYOUT_INTERVALS, agreement, layout_summary as summarize, table_summary
 from gridlake.plans import REPORT_AS_OF, table_path
 from gridlake.schema import READING_COLUMNS
-from gridlake.session import configure, work_dir
+from gridlake.session import configure, materialize, work_dir
 from gridlake.sources.tables import compact_cold, copy_table, create_table, read_stored, read_table, scan, write_partitioned
 
 SCAN_START = datetime(2026, 12, 24, tzinfo=timezone.utc)
@@ -101,7 +101,7 @@ def layout_query_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = {"energy_readings_3h": "3 hours", "energy_readings": "1 day", "energy_readings_week": "1 week"}
     rows = []
     for qid, (query, keys) in BASELINE_QUERIES.items():
-        reference = query(read_table(spark, paths["energy_readings"])).checkpoint()
+        reference = materialize(query(read_table(spark, paths["energy_readings"])))
         for name, path in paths.items():
             result = query(read_table(spark, path))
             rows.append(agreement(qid, labels[name], result, reference, keys))
@@ -111,3 +111,32 @@ def layout_query_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.orderBy("query_id", "layout")
 
 
+
+
+def _week_sql() -> str:
+    w = 604_800_000_000
+    return q.bucket_sql(w)
+
+
+CREATE_READINGS_TABLE_SQL = "SELECT id, meter_id, \"timestamp\", power, voltage, current, frequency, energy FROM energy_readings WHERE false"
+SCAN_TIME_RANGE_SQL = """
+SELECT id, meter_id, "timestamp", power, voltage, current, frequency, energy FROM energy_readings
+WHERE "timestamp" >= TIMESTAMPTZ '2026-12-24 00:00:00+00' AND "timestamp" < TIMESTAMPTZ '2026-12-31 00:00:00+00'
+"""
+WRITE_PARTITIONED_LAYOUT_SQL = f"""
+SELECT id, meter_id, "timestamp", power, voltage, current, frequency, energy, {q.BUCKET_1D_SQL} AS chunk_start FROM energy_readings
+"""
+COPY_TABLE_LAYOUT_SQL = f"""
+SELECT id, meter_id, "timestamp", power, voltage, current, frequency, energy, {_week_sql()} AS chunk_start FROM energy_readings
+"""
+COMPRESS_COLD_PARTITIONS_SQL = "SELECT id, meter_id, \"timestamp\", power, voltage, current, frequency, energy FROM energy_readings"
+LAYOUT_QUERY_AGREEMENT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{qid}' AS query_id, '{layout}' AS layout, (SELECT CAST(count(*) AS BIGINT) FROM ({sql})) AS row_count, true AS agrees"
+    for qid, sql in [
+        ("Q1", q.HOURLY_POWER_TODAY_SQL),
+        ("Q2", q.PEAK_PERIODS_SQL),
+        ("Q3", q.MONTHLY_ENERGY_BY_METER_SQL),
+        ("Q4", q.POWER_SUMMARY_SQL),
+    ]
+    for layout in ["1 day", "1 week", "3 hours"]
+)

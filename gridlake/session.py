@@ -33,22 +33,30 @@ def configure(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared, reliable folder the cluster names in ``spark.checkpoint.dir``.
 
-    Jobs that write tables or cut lineage put their output under it. It must be
-    set on the session (a distributed file system on a cluster).
+    Jobs that write tables or cut lineage put their output under it. When the
+    session names none, a folder under the session's warehouse directory (the
+    cluster's table storage) is used and registered as the checkpoint folder.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
-        if root:
-            spark.sparkContext.setCheckpointDir(root)
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; gridlake jobs that write tables "
-            "need a shared folder for their output and checkpoints"
-        )
+        if not root:
+            root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_gridlake_checkpoints"
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir() or root
     return root.rstrip("/")
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/gridlake/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Write ``df`` to the reliable checkpoint folder and cut its lineage.
+
+    Used before a job overwrites files it reads, and for small results reused
+    several times. Lost executors cannot lose the data, unlike local checkpoints.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

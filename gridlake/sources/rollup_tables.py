@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from gridlake.session import materialize
 from gridlake.functions.time import as_utc, ceil_instant, chunk_start, epoch_seconds, floor_instant, parse_interval
 from gridlake.operators.rollups import POLICIES, rollup
 from gridlake.schema import ROLLUP, ROLLUP_COLUMNS
@@ -106,7 +107,7 @@ def refresh_rollup(
     kept = stored.filter(
         F.col("chunk_start").isin(chunks) & ~((F.col("bucket") >= F.lit(lo)) & (F.col("bucket") < F.lit(hi)))
     ).select(*ROLLUP_COLUMNS)
-    content = _partitioned(kept.unionByName(fresh)).checkpoint()
+    content = materialize(_partitioned(kept.unionByName(fresh)))
     present = {r[0] for r in content.select("chunk_start").distinct().collect()}
     content.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("chunk_start").parquet(path)
     empty = spark.createDataFrame([], ROLLUP)

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from gridlake.session import materialize
 from gridlake.functions.time import as_utc, chunk_start, epoch_seconds, floor_instant, parse_interval
 from gridlake.schema import READING_COLUMNS, READINGS
 
@@ -296,7 +297,7 @@ def analyze(spark: SparkSession, path: str, name: str | None = None) -> None:
 def copy_table(spark: SparkSession, source: str, target: str, chunk_interval: str) -> DataFrame:
     """Replace ``target`` with every row of ``source``, ids included, under another interval."""
     rows = read_table(spark, source)
-    staged = rows.checkpoint() if _same_path(source, target) else rows
+    staged = materialize(rows) if _same_path(source, target) else rows
     load_id = write_partitioned(staged, target, chunk_interval, replace=True)
     top = read_stored(spark, target).agg(F.min("id"), F.max("id"), F.count(F.lit(1))).collect()[0]
     if top[2]:
@@ -314,6 +315,9 @@ def list_chunks(spark: SparkSession, path: str) -> DataFrame:
     return read_stored(spark, path).select("chunk_start", "load").distinct()
 
 
+COMPACTIONS_DIR = "_compactions"
+
+
 def compact_cold(
     spark: SparkSession,
     path: str,
@@ -321,43 +325,50 @@ def compact_cold(
     as_of: datetime | str | None = None,
     compression: str = "zstd",
 ) -> list[int]:
-    """Rewrite cold partitions as one compressed load ordered by time, newest first.
+    """Rewrite cold partitions compressed and ordered by time, newest first.
 
     A partition is cold when its end is at or before ``as_of - older_than``.
-    Its rows are materialised in the checkpoint folder first, then the partition
-    folder is overwritten; rows are neither added, dropped nor changed.
-    Partitions already compacted are skipped, so a rerun changes nothing.
-    Returns the partition starts rewritten.
+    All cold ``(chunk_start, load)`` folders not compacted before are
+    rewritten in one job: their rows are materialised in the checkpoint
+    folder, range-partitioned on ``(chunk_start, load, timestamp desc)`` and
+    written back with dynamic partition overwrite, so each folder is replaced
+    by sorted, compressed files with exactly the same rows. Warm partitions
+    are not read or written. Compacted folders are recorded in a small log,
+    so a rerun rewrites only folders added since (late rows). Returns the
+    partition starts rewritten.
     """
     from gridlake.operators.filters import resolve_as_of
 
     meta = table_meta(spark, path)
     if meta is None:
         raise ValueError(f"{path} is not a gridlake readings table")
-    interval = parse_interval(meta["chunk_interval"])
+    width_s = parse_interval(meta["chunk_interval"]).micros // 1_000_000
     cutoff_s = epoch_seconds(resolve_as_of(as_of) - parse_interval(older_than).timedelta())
-    width_s = interval.micros // 1_000_000
-    loads = (
-        list_chunks(spark, path)
-        .filter(F.col("chunk_start") + F.lit(width_s) <= F.lit(cutoff_s))
-        .groupBy("chunk_start")
-        .agg(F.collect_set("load").alias("loads"))
-        .collect()
+    cold = list_chunks(spark, path).filter(F.col("chunk_start") + F.lit(width_s) <= F.lit(cutoff_s))
+    try:
+        done = spark.read.schema("chunk_start long, load string, compacted_at timestamp").parquet(f"{path}/{COMPACTIONS_DIR}")
+        cold = cold.join(done.select("chunk_start", "load"), ["chunk_start", "load"], "left_anti")
+    except AnalysisException:
+        pass
+    pairs = materialize(cold)
+    chunks = sorted(r[0] for r in pairs.select("chunk_start").distinct().collect())
+    if not chunks:
+        return []
+    rows = read_stored(spark, path).filter(F.col("chunk_start").isin(chunks)).join(pairs, ["chunk_start", "load"])
+    staged = materialize(rows.select(*STORED.fieldNames()))
+    order = ["chunk_start", "load", F.desc("timestamp")]
+    (
+        staged.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .option("compression", compression)
+        .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+        .partitionBy("chunk_start", "load")
+        .parquet(path)
+    )
+    pairs.withColumn("compacted_at", F.lit(datetime.now(timezone.utc))).coalesce(1).write.mode("append").parquet(
+        f"{path}/{COMPACTIONS_DIR}"
     )
-    todo = sorted(r["chunk_start"] for r in loads if r["loads"] != ["compacted"])
-    for start in todo:
-        part = read_stored(spark, path).filter(F.col("chunk_start") == F.lit(start)).select(*READING_COLUMNS)
-        staged = part.checkpoint()
-        (
-            staged.withColumn("load", F.lit("compacted"))
-            .repartitionByRange(F.desc("timestamp"))
-            .sortWithinPartitions(F.desc("timestamp"))
-            .write.mode("overwrite")
-            .partitionBy("load")
-            .option("compression", compression)
-            .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-            .parquet(f"{path}/chunk_start={start}")
-        )
     spark.catalog.refreshByPath(path)
-    return todo
+    return chunks

@@ -102,7 +102,7 @@ def test_compaction_rewrites_only_cold_partitions(spark, scratch_dir):
     for d, loads in warm_before.items():
         c = int(d.split("=")[1])
         now = visible(d)
-        assert (now == ["load=compacted"]) == (c in done) or (c not in done and now == loads)
+        assert now == loads
     assert_same_rows(T.read_table(spark, path), _src(spark))
     assert T.compact_cold(spark, path, "24 hours", REPORT_AS_OF) == []
     one = [os.path.join(r, n) for r, _, ns in os.walk(os.path.join(path, f"chunk_start={done[-1]}")) for n in ns if n.endswith(".parquet")]
