@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridlake.schema import CSV_FIELDS, MEASURE_DECIMALS, MEASURES
+from gridlake.session import spread
 from gridlake.sources.messages import ISO_DATETIME
 
 HEADER = ",".join(CSV_FIELDS)
@@ -60,11 +61,16 @@ def _unquote(raw: Column) -> Column:
     return F.when(raw.startswith('"'), inner).when(raw == "", F.lit(None).cast("string")).otherwise(raw)
 
 
+# Problems a data line can have, in the order they are checked.
+PROBLEMS = ["field_count", "missing_meter_id", "bad_timestamp"] + [f"bad_{m}" for m in MEASURES]
+
+
 def parse_csv_lines(lines: DataFrame) -> DataFrame:
-    """Data lines (header skipped) with typed fields and a ``problem`` per line
-    (null when the line is good: seven fields, a meter id, an ISO date-time and
-    each measure empty or a finite decimal number)."""
-    data = lines.filter(F.col("line_no") > 1)
+    """Data lines (header skipped) with typed fields and a ``problem`` code per
+    line: 0 when the line is good (seven fields, a meter id, an ISO date-time
+    and each measure empty or a finite decimal number), else the 1-based
+    position of the first failed check in :data:`PROBLEMS`."""
+    data = spread(lines).filter(F.col("line_no") > 1)
     fields = data.select(
         "file_name", "line_no", "line", F.regexp_extract_all(F.col("line"), F.lit(_FIELD), 1).alias("_f")
     )
@@ -84,15 +90,13 @@ def parse_csv_lines(lines: DataFrame) -> DataFrame:
         *[F.col(m).alias(f"_{m}") for m in MEASURES],
         *[F.col(m).try_cast("double").alias(m) for m in MEASURES],
     )
-    problem = F.when(~F.col("_ok"), "field_count").when(F.col("meter_id").isNull(), "missing_meter_id").when(
-        F.col("timestamp").isNull(), "bad_timestamp"
-    )
-    for m in MEASURES:
+    code = F.when(~F.col("_ok"), 1).when(F.col("meter_id").isNull(), 2).when(F.col("timestamp").isNull(), 3)
+    for i, m in enumerate(MEASURES):
         text, v = F.col(f"_{m}"), F.col(m)
-        problem = problem.when(
-            text.isNotNull() & ~(text.rlike(_DECIMAL) & (F.abs(v) < F.lit(float("inf")))), f"bad_{m}"
-        )
-    return typed.select("file_name", "line_no", "meter_id", "timestamp", *MEASURES, problem.alias("problem"))
+        code = code.when(text.isNotNull() & ~(text.rlike(_DECIMAL) & (F.abs(v) < F.lit(float("inf")))), 4 + i)
+    return typed.select(
+        "file_name", "line_no", "meter_id", "timestamp", *MEASURES, code.otherwise(0).alias("problem")
+    )
 
 
 def judge_files(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -100,27 +104,25 @@ def judge_files(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Returns ``(readings without id, report)``; the report has one row per file:
     ``file_name, status ('loaded' or 'failed'), rows, first_bad_line, problem``.
-    A file with only a header loads zero rows.
+    A file with only a header loads zero rows. The verdict is one grouped
+    aggregate over the parsed lines (the first bad line is the minimum of
+    ``line_no * 16 + problem`` over bad lines, a plain long), and rows of failed
+    files are dropped with an anti-join on the failed names.
     """
     parsed = parse_csv_lines(lines)
-    bad = parsed.filter(F.col("problem").isNotNull())
-    first_bad = bad.groupBy("file_name").agg(
-        F.min(F.struct("line_no", "problem")).alias("first")
-    )
-    names = lines.groupBy("file_name").agg((F.count(F.lit(1)) - 1).alias("data_lines"))
-    report = (
-        names.join(first_bad, "file_name", "left")
-        .select(
-            "file_name",
-            F.when(F.col("first").isNull(), "loaded").otherwise("failed").alias("status"),
-            F.when(F.col("first").isNull(), F.col("data_lines")).otherwise(F.lit(0)).cast("long").alias("rows"),
-            F.col("first.line_no").alias("first_bad_line"),
-            F.col("first.problem").alias("problem"),
-        )
-    )
-    good = parsed.join(first_bad.select("file_name"), "file_name", "left_anti").select(
-        "meter_id", "timestamp", *MEASURES
+    first = F.min(F.when(F.col("problem") > 0, F.col("line_no") * 16 + F.col("problem")))
+    verdict = parsed.groupBy("file_name").agg(F.count(F.lit(1)).alias("data_lines"), first.alias("_first"))
+    headers = lines.filter(F.col("line_no") == 1).select("file_name").distinct()
+    labels = F.array(*[F.lit(p) for p in PROBLEMS])
+    report = headers.join(verdict, "file_name", "full_outer").select(
+        "file_name",
+        F.when(F.col("_first").isNull(), "loaded").otherwise("failed").alias("status"),
+        F.when(F.col("_first").isNull(), F.coalesce("data_lines", F.lit(0))).otherwise(F.lit(0)).cast("long").alias("rows"),
+        F.floor(F.col("_first") / 16).cast("long").alias("first_bad_line"),
+        F.get(labels, (F.col("_first") % 16 - 1).cast("int")).alias("problem"),
     )
+    failed = verdict.filter(F.col("_first").isNotNull()).select("file_name")
+    good = parsed.join(failed, "file_name", "left_anti").select("meter_id", "timestamp", *MEASURES)
     return good, report
 
 

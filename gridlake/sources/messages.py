@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlake.functions.text import TOPIC_PREFIX, topic_for
+from gridlake.session import spread
 from gridlake.sources.files import stream_location
 from gridlake.schema import CORRUPT_COLUMN, MEASURE_DECIMALS, MEASURES, MESSAGES, PAYLOAD, PAYLOAD_KEYS
 
@@ -215,16 +216,22 @@ def _measure(v: Column) -> tuple[Column, Column]:
 def classify_messages(messages: DataFrame) -> DataFrame:
     """Every message with its resolved reading and a ``reason``: null when the
     message is accepted, else 'invalid_json', 'missing_meter_id' or 'bad_value'
-    (the first that applies). One pass; the topic is not consulted."""
-    d = _decoded(messages)
+    (the first that applies). One pass; the topic is not consulted.
+
+    The decoded columns pass through a one-row ``inline`` generator before any
+    later filter on ``reason``: Catalyst cannot push a filter below a
+    generator, so the parse runs once per message instead of being inlined
+    into the filter condition.
+    """
+    d = _decoded(spread(messages))
     meter = _meter_id()
     arrival = _time_from_arrival()
     ts = F.when(arrival, F.col("received_at")).otherwise(_parse_time(_chosen_time()))
-    cols = [F.col("topic"), F.col("payload"), F.col("received_at"), meter.alias("meter_id"), ts.alias("timestamp")]
+    fields = [F.col("topic"), F.col("payload"), F.col("received_at"), meter.alias("meter_id"), ts.alias("timestamp")]
     oks = []
     for m in MEASURES:
         value, ok = _measure(F.col(f"_p.{m}"))
-        cols.append(value.alias(m))
+        fields.append(value.alias(m))
         oks.append(ok)
     all_ok = oks[0]
     for ok in oks[1:]:
@@ -234,7 +241,7 @@ def classify_messages(messages: DataFrame) -> DataFrame:
         .when(meter.isNull(), "missing_meter_id")
         .when(ts.isNull() | ~all_ok, "bad_value")
     )
-    return d.select(*cols, reason.alias("reason"))
+    return d.select(F.inline(F.array(F.struct(*fields, reason.alias("reason")))))
 
 
 def accepted(classified: DataFrame) -> DataFrame:
