@@ -84,9 +84,9 @@ def _is_number(kind: Column) -> Column:
     return F.regexp_like(kind, F.lit(r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"))
 
 
-def json_type(v: Column) -> Column:
+def json_type(v: Column, k: Column | None = None) -> Column:
     """JSON type of a variant value: string, number, boolean, object, array or null."""
-    k = _kind(v)
+    k = _kind(v) if k is None else k
     return (
         F.when(v.isNull(), F.lit(None).cast("string"))
         .when(k == "STRING", "string")
@@ -99,9 +99,9 @@ def json_type(v: Column) -> Column:
     )
 
 
-def truthy(v: Column) -> Column:
+def truthy(v: Column, k: Column | None = None) -> Column:
     """Python truthiness of a decoded JSON value (absent counts as false)."""
-    k = _kind(v)
+    k = _kind(v) if k is None else k
     return F.coalesce(
         F.when(v.isNull() | (k == "VOID"), F.lit(False))
         .when(k == "BOOLEAN", F.try_variant_get(v, "$", "boolean"))
@@ -114,11 +114,11 @@ def truthy(v: Column) -> Column:
     )
 
 
-def as_text(v: Column) -> Column:
+def as_text(v: Column, k: Column | None = None) -> Column:
     """A JSON value rendered as Python's ``str()`` would: strings unchanged,
     integers in decimal, other numbers in shortest round-trip form ('7.0'),
     booleans as 'True'/'False'. Lists and objects are rendered as JSON text."""
-    k = _kind(v)
+    k = _kind(v) if k is None else k
     d = F.try_variant_get(v, "$", "double")
     float_text = F.when(
         (F.abs(d) < F.lit(1e16)) & (d == F.floor(d)), F.format_string("%.1f", d)
@@ -149,29 +149,40 @@ def parse_payloads(messages: DataFrame) -> DataFrame:
     return d.select(*cols)
 
 
-def _meter_id(p: str = "_p") -> Column:
+def _field(key: str, p: str = "_p", kinds: bool = False) -> tuple[Column, Column | None]:
+    """A payload field and, when the kinds were staged as columns, its JSON kind."""
+    if kinds:
+        return F.col(f"v_{key}"), F.col(f"k_{key}")
+    return F.col(f"{p}.{key}"), None
+
+
+def _meter_id(p: str = "_p", kinds: bool = False) -> Column:
     out = None
     for key in ("meter_id", "id", "meter"):
-        v = F.col(f"{p}.{key}")
-        pick = F.when(truthy(v), as_text(v))
+        v, k = _field(key, p, kinds)
+        pick = F.when(truthy(v, k), as_text(v, k))
         out = pick if out is None else F.coalesce(out, pick)
     return out
 
 
-def _chosen_time(p: str = "_p") -> Column:
-    ts = F.col(f"{p}.timestamp")
-    return F.when(truthy(ts), ts).otherwise(F.col(f"{p}.time"))
+def _chosen_time(p: str = "_p", kinds: bool = False) -> tuple[Column, Column]:
+    ts, kts = _field("timestamp", p, kinds)
+    tm, ktm = _field("time", p, kinds)
+    use_ts = truthy(ts, kts)
+    kts = _kind(ts) if kts is None else kts
+    ktm = _kind(tm) if ktm is None else ktm
+    return F.when(use_ts, ts).otherwise(tm), F.when(use_ts, kts).otherwise(ktm)
 
 
-def _parse_time(v: Column) -> Column:
+def _parse_time(v: Column, k: Column) -> Column:
     s = F.try_variant_get(v, "$", "string")
-    ok = (_kind(v) == "STRING") & s.rlike(ISO_DATETIME)
+    ok = (k == "STRING") & s.rlike(ISO_DATETIME)
     return F.when(ok, s.try_cast("timestamp"))
 
 
-def _time_from_arrival(p: str = "_p") -> Column:
-    v = _chosen_time(p)
-    return v.isNull() | (_kind(v) == "VOID")
+def _time_from_arrival(p: str = "_p", kinds: bool = False) -> Column:
+    v, k = _chosen_time(p, kinds)
+    return v.isNull() | (k == "VOID")
 
 
 def resolve_meter_id(messages: DataFrame) -> DataFrame:
@@ -195,14 +206,14 @@ def resolve_timestamp(messages: DataFrame) -> DataFrame:
         "topic",
         "payload",
         "received_at",
-        F.when(arrival, F.col("received_at")).otherwise(_parse_time(_chosen_time())).alias("timestamp"),
+        F.when(arrival, F.col("received_at")).otherwise(_parse_time(*_chosen_time())).alias("timestamp"),
         arrival.alias("from_arrival"),
     )
 
 
-def _measure(v: Column) -> tuple[Column, Column]:
+def _measure(v: Column, k: Column | None = None) -> tuple[Column, Column]:
     """(value, ok) for one measure: null, a number, or text holding a number."""
-    k = _kind(v)
+    k = _kind(v) if k is None else k
     s = F.try_variant_get(v, "$", "string")
     from_text = F.regexp_replace(s, r"(?i)^\s*([+-]?)inf\s*$", "$1Infinity").try_cast("double")
     absent = v.isNull() | (k == "VOID")
@@ -224,13 +235,21 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     into the filter condition.
     """
     d = _decoded(spread(messages))
-    meter = _meter_id()
-    arrival = _time_from_arrival()
-    ts = F.when(arrival, F.col("received_at")).otherwise(_parse_time(_chosen_time()))
+    staged = d.select(
+        "topic",
+        "payload",
+        "received_at",
+        "_is_object",
+        *[F.col(f"_p.{k}").alias(f"v_{k}") for k in PAYLOAD_KEYS],
+        *[_kind(F.col(f"_p.{k}")).alias(f"k_{k}") for k in PAYLOAD_KEYS],
+    )
+    meter = _meter_id(kinds=True)
+    arrival = _time_from_arrival(kinds=True)
+    ts = F.when(arrival, F.col("received_at")).otherwise(_parse_time(*_chosen_time(kinds=True)))
     fields = [F.col("topic"), F.col("payload"), F.col("received_at"), meter.alias("meter_id"), ts.alias("timestamp")]
     oks = []
     for m in MEASURES:
-        value, ok = _measure(F.col(f"_p.{m}"))
+        value, ok = _measure(*_field(m, kinds=True))
         fields.append(value.alias(m))
         oks.append(ok)
     all_ok = oks[0]
@@ -241,7 +260,7 @@ def classify_messages(messages: DataFrame) -> DataFrame:
         .when(meter.isNull(), "missing_meter_id")
         .when(ts.isNull() | ~all_ok, "bad_value")
     )
-    return d.select(F.inline(F.array(F.struct(*fields, reason.alias("reason")))))
+    return staged.select(F.inline(F.array(F.struct(*fields, reason.alias("reason")))))
 
 
 def accepted(classified: DataFrame) -> DataFrame:
