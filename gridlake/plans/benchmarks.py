@@ -27,7 +27,7 @@ from gridlake.plans.rollup_jobs import seed_rollups
 from gridlake.schema import RUN_LOG
 from gridlake.session import configure, materialize, work_dir
 from gridlake.sources.rollup_tables import read_rollup
-from gridlake.sources.tables import compact_cold, read_table, scan
+from gridlake.sources.tables import compact_cold, read_readings, scan
 
 # Query id, description and plan of each baseline query over a readings DataFrame.
 BASELINE = [
@@ -88,7 +88,7 @@ def baseline_benchmark_by_layout(spark: SparkSession, data_dir: str, runs: int =
     paths = build_layouts(spark, data_dir, base)
     records = []
     for name, path in paths.items():
-        plans = [(qid, desc, lambda f=f, p=path: f(read_table(spark, p))) for qid, desc, f in BASELINE]
+        plans = [(qid, desc, lambda f=f, p=path: f(read_readings(spark, p))) for qid, desc, f in BASELINE]
         records += run_queries(spark, plans, LAYOUT_LABELS[name], base, runs)
     return _log(spark, records)
 
@@ -140,13 +140,13 @@ def compression_experiment(spark: SparkSession, data_dir: str, runs: int = 3) ->
     before = materialize(file_listing(spark, paths, "before"))
     records = []
     for name, path in paths.items():
-        plans = [(qid, desc, lambda f=f, p=path: f(read_table(spark, p))) for qid, desc, f in BASELINE]
+        plans = [(qid, desc, lambda f=f, p=path: f(read_readings(spark, p))) for qid, desc, f in BASELINE]
         records += run_queries(spark, plans, LAYOUT_LABELS[name], base, runs)
     for path in paths.values():
         compact_cold(spark, path, "24 hours", REPORT_AS_OF)
     after = materialize(file_listing(spark, paths, "after"))
     for name, path in paths.items():
-        plans = [(qid, desc, lambda f=f, p=path: f(read_table(spark, p))) for qid, desc, f in BASELINE]
+        plans = [(qid, desc, lambda f=f, p=path: f(read_readings(spark, p))) for qid, desc, f in BASELINE]
         records += run_queries(spark, plans, LAYOUT_LABELS[name] + "-compressed", base, runs)
     sizes = compression_report(before.unionByName(after)).withColumn(
         "layout", F.create_map(*[F.lit(x) for kv in LAYOUT_LABELS.items() for x in kv])[F.col("table_name")]

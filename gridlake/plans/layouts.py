@@ -12,7 +12,16 @@ from gridlake.operators.layouts import LAYOUT_INTERVALS, agreement, layout_summa
 from gridlake.plans import REPORT_AS_OF, table_path
 from gridlake.schema import READING_COLUMNS
 from gridlake.session import configure, materialize, work_dir
-from gridlake.sources.tables import compact_cold, copy_table, create_table, read_stored, read_table, scan, write_partitioned
+from gridlake.sources.tables import (
+    compact_cold,
+    copy_table,
+    create_table,
+    read_readings,
+    read_stored,
+    read_table,
+    scan,
+    write_partitioned,
+)
 
 SCAN_START = datetime(2026, 12, 24, tzinfo=timezone.utc)
 SCAN_END = datetime(2026, 12, 31, tzinfo=timezone.utc)
@@ -101,9 +110,9 @@ def layout_query_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = {"energy_readings_3h": "3 hours", "energy_readings": "1 day", "energy_readings_week": "1 week"}
     rows = []
     for qid, (query, keys) in BASELINE_QUERIES.items():
-        reference = materialize(query(read_table(spark, paths["energy_readings"])))
+        reference = materialize(query(read_readings(spark, paths["energy_readings"])))
         for name, path in paths.items():
-            result = query(read_table(spark, path))
+            result = query(read_readings(spark, path))
             rows.append(agreement(qid, labels[name], result, reference, keys))
     out = rows[0]
     for r in rows[1:]:

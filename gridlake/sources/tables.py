@@ -129,6 +129,23 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*READING_COLUMNS)
 
 
+CHUNK_METADATA_KEY = "chunk_interval_seconds"
+
+
+def read_readings(spark: SparkSession, path: str) -> DataFrame:
+    """Readings for queries: on a gridlake table the ``chunk_start`` partition
+    column is kept, tagged with the table's interval, so that the time filters
+    of :mod:`gridlake.operators.filters` also prune partitions. Other data is
+    read as it is."""
+    meta = table_meta(spark, path)
+    if meta is None:
+        return spark.read.parquet(path).select(*READING_COLUMNS)
+    seconds = parse_interval(meta["chunk_interval"]).micros // 1_000_000
+    return read_stored(spark, path).select(
+        *READING_COLUMNS, F.col("chunk_start").alias("chunk_start", metadata={CHUNK_METADATA_KEY: seconds})
+    )
+
+
 def with_chunk(r: DataFrame, chunk_interval: str) -> DataFrame:
     return r.withColumn("chunk_start", chunk_start("timestamp", chunk_interval))
 

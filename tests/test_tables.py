@@ -132,3 +132,23 @@ def test_append_job_keeps_old_rows(spark):
     accepted = validate_readings(read_meter_topics(read_messages(spark, f"{folder}/meter_messages.parquet"))).count()
     assert out.count() == old.count() + accepted
     assert out.select("id").distinct().count() == out.count()
+
+
+def test_time_filters_prune_partitions(spark, scratch_dir):
+    from gridlake.operators import consumption as q
+
+    path = os.path.join(scratch_dir, "prune")
+    T.write_partitioned(_src(spark), path, "1 day", replace=True)
+    r = T.read_readings(spark, path)
+    q1 = q.hourly_power_today(r, REPORT_AS_OF)
+    plan = q1._jdf.queryExecution().executedPlan().toString()
+    midnight = int(datetime(2027, 1, 4, tzinfo=timezone.utc).timestamp())
+    assert f"chunk_start#" in plan and f">= {midnight}" in plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
+    assert_same_rows(q1, q.hourly_power_today(_src(spark), REPORT_AS_OF), ordered=True)
+    weekly = os.path.join(scratch_dir, "prune-week")
+    T.write_partitioned(_src(spark), weekly, "1 week", replace=True)
+    assert_same_rows(
+        q.daily_energy_range(T.read_readings(spark, weekly), as_of=REPORT_AS_OF),
+        q.daily_energy_range(_src(spark), as_of=REPORT_AS_OF),
+        ordered=True,
+    )
