@@ -52,6 +52,34 @@ def read_messages(spark: SparkSession, path: str, stream: bool = False, max_file
     return spark.read.schema(MESSAGES).parquet(path)
 
 
+def read_kafka_messages(
+    spark: SparkSession,
+    bootstrap_servers: str,
+    topic_pattern: str = r"energy/meters.*",
+    starting_offsets: str = "latest",
+) -> DataFrame:
+    """Messages from Kafka as a stream of ``(topic, payload, received_at)``.
+
+    Kafka's record timestamp stands for the arrival time. Needs the
+    ``spark-sql-kafka`` connector on the cluster's classpath. Kafka topic names
+    cannot hold '/', so a bridge from MQTT usually maps levels to '.'; pass the
+    pattern that matches the bridged names and, where needed, map the topic
+    back before :func:`read_meter_topics`.
+    """
+    raw = (
+        spark.readStream.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("subscribePattern", topic_pattern)
+        .option("startingOffsets", starting_offsets)
+        .load()
+    )
+    return raw.select(
+        F.col("topic").cast("string").alias("topic"),
+        F.col("value").alias("payload"),
+        F.col("timestamp").alias("received_at"),
+    )
+
+
 def read_meter_topics(messages: DataFrame, prefix: str = TOPIC_PREFIX) -> DataFrame:
     """Messages a subscriber to ``<prefix>/#`` receives: topic equal to the
     prefix or starting with ``prefix + '/'``, exact and case-sensitive.
