@@ -8,7 +8,7 @@ all readings spreads over many groups and the partial aggregate collapses its
 rows before the shuffle.
 
 Means, maxima and sums ignore NULL measures; a group whose measure is all NULL
-yields NULL. Each function's reference SQL for DuckDB sits beside it.
+yields NULL. Each function's equivalent DuckDB SQL, which the tests compare against, sits beside it.
 """
 
 from __future__ import annotations

@@ -65,12 +65,12 @@ def _close(a: Column, b: Column, rel: float = 1e-9) -> Column:
     return F.coalesce(both_null | both_nan | near, F.lit(False))
 
 
-def agreement(query_id: str, layout: str, result: DataFrame, reference: DataFrame, keys: list[str]) -> DataFrame:
-    """One row: the result's row count and whether it equals the reference as a
+def agreement(query_id: str, layout: str, result: DataFrame, baseline: DataFrame, keys: list[str]) -> DataFrame:
+    """One row: the result's row count and whether it equals the baseline as a
     multiset (keys exact, numbers within a relative 1e-9)."""
     values = [c for c in result.columns if c not in keys]
     a = result.select(*[F.col(k).alias(f"k_{k}") for k in keys], *[F.col(v).alias(f"a_{v}") for v in values], F.lit(1).alias("_a"))
-    b = reference.select(*[F.col(k).alias(f"r_{k}") for k in keys], *[F.col(v).alias(f"b_{v}") for v in values], F.lit(1).alias("_b"))
+    b = baseline.select(*[F.col(k).alias(f"r_{k}") for k in keys], *[F.col(v).alias(f"b_{v}") for v in values], F.lit(1).alias("_b"))
     cond = [F.col(f"k_{k}").eqNullSafe(F.col(f"r_{k}")) for k in keys] or [F.lit(True)]
     on = cond[0]
     for c in cond[1:]:

@@ -110,10 +110,10 @@ def layout_query_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = {"energy_readings_3h": "3 hours", "energy_readings": "1 day", "energy_readings_week": "1 week"}
     rows = []
     for qid, (query, keys) in BASELINE_QUERIES.items():
-        reference = materialize(query(read_readings(spark, paths["energy_readings"])))
+        baseline = materialize(query(read_readings(spark, paths["energy_readings"])))
         for name, path in paths.items():
             result = query(read_readings(spark, path))
-            rows.append(agreement(qid, labels[name], result, reference, keys))
+            rows.append(agreement(qid, labels[name], result, baseline, keys))
     out = rows[0]
     for r in rows[1:]:
         out = out.unionByName(r)

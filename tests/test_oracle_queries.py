@@ -1,4 +1,4 @@
-"""Read-only queries against DuckDB SQL over the same tables, at two scales and on odd data."""
+"""Read-only queries against equivalent DuckDB SQL over the same tables, on sf0.01 and on odd data."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from gridlake.operators import consumption, measures, reports, rollups
 from gridlake.plans import dashboard, report_jobs
 from tests.conftest import assert_same_rows, data_dir, duck
 
-# name: (job, reference SQL, ordered)
+# name: (job, equivalent DuckDB SQL, ordered)
 CASES = {
     "hourly_power_today": (dashboard.hourly_power_today, consumption.HOURLY_POWER_TODAY_SQL, True),
     "peak_periods": (dashboard.peak_periods, consumption.PEAK_PERIODS_SQL, True),
@@ -51,7 +51,7 @@ CASES = {
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, name, scale):
+def test_matches_duckdb_sql(spark, name, scale):
     job, sql, ordered = CASES[name]
     folder = data_dir(scale)
     actual = job(spark, folder)
