@@ -61,3 +61,39 @@ def test_replayed_batch_adds_nothing(spark, scratch_dir):
     ingest_batch(batch, 4, table, quarantine)
     assert read_table(spark, table).count() == 2 * len(once)
     assert spark.read.parquet(quarantine).filter(F.col("load").endswith("3")).count() == M.rejected(M.classify_messages(batch)).count()
+
+
+def test_rollup_upkeep_follows_a_growing_table(spark, scratch_dir):
+    from datetime import datetime, timezone
+
+    from gridlake.plans import REPORT_AS_OF
+    from gridlake.schema import READINGS
+    from gridlake.sources.rollup_tables import read_rollup, write_rollup_table
+    from gridlake.sources.tables import STORED, append_readings
+    from gridlake.streaming.rollups import maintain_rollups
+
+    base = os.path.join(scratch_dir, "upkeep")
+    table = f"{base}/readings"
+    create_table(spark, table)
+    src = spark.read.parquet(f"{data_dir('odd')}/energy_readings.parquet").select(*READINGS.fieldNames())
+    append_readings(src.drop("id"), table)
+    rollup = f"{base}/rollup_15m"
+    write_rollup_table(spark.createDataFrame([], "meter_id string, bucket timestamp, avg_power double, max_power double, total_energy double"), rollup, "15 minutes")
+
+    def run():
+        stream = spark.readStream.schema(STORED).parquet(table)
+        maintain_rollups(stream, table, {"15 minutes": rollup}, f"{base}/_ckpt", clock=lambda: REPORT_AS_OF, available_now=True).awaitTermination()
+
+    run()
+    first = read_rollup(spark, rollup).count()
+    assert first > 0
+    # A made-up late reading inside the 15-minute policy window.
+    late = spark.createDataFrame(
+        [("8888888888", datetime(2027, 1, 3, 5, 1, tzinfo=timezone.utc), 3.0, 230.0, 1.0, 50.0, 0.25)],
+        "meter_id string, timestamp timestamp, power double, voltage double, current double, frequency double, energy double",
+    )
+    append_readings(late, table)
+    run()
+    got = read_rollup(spark, rollup).filter(F.col("meter_id") == "8888888888").collect()
+    assert [(r["bucket"], r["avg_power"]) for r in got] == [(datetime(2027, 1, 3, 5, 0), 3.0)]
+    assert read_rollup(spark, rollup).count() == first + 1
