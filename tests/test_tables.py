@@ -46,7 +46,6 @@ def test_layout_keeps_rows_and_prunes(spark, scratch_dir):
     got = T.scan(spark, path, layouts.SCAN_START, layouts.SCAN_END)
     expected = src.filter((F.col("timestamp") >= F.lit(layouts.SCAN_START)) & (F.col("timestamp") < F.lit(layouts.SCAN_END)))
     assert_same_rows(got, expected)
-    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
     plan = got._jdf.queryExecution().executedPlan().toString()
     lo, hi = T.chunk_bounds(layouts.SCAN_START, layouts.SCAN_END, "1 day")
     partition_filters = plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
@@ -142,7 +141,6 @@ def test_time_filters_prune_partitions(spark, scratch_dir):
     T.write_partitioned(_src(spark), path, "1 day", replace=True)
     r = T.read_readings(spark, path)
     q1 = q.hourly_power_today(r, REPORT_AS_OF)
-    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
     plan = q1._jdf.queryExecution().executedPlan().toString()
     midnight = int(datetime(2027, 1, 4, tzinfo=timezone.utc).timestamp())
     assert f"chunk_start#" in plan and f">= {midnight}" in plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
