@@ -157,7 +157,8 @@ def list_partitions(files: DataFrame, layouts: DataFrame) -> DataFrame:
 
 LIST_PARTITIONS_SQL = """
 SELECT f.snapshot, f.table_name, f.table_name || '_chunk_' || CAST(epoch(f.chunk_start) AS BIGINT) AS chunk_name,
-       f.chunk_start AS range_start, f.chunk_start + CAST(l.chunk_interval AS INTERVAL) AS range_end,
+       f.chunk_start AS range_start,
+       to_timestamp(epoch(f.chunk_start) + epoch(CAST(l.chunk_interval AS INTERVAL))) AS range_end,
        CAST(sum(f.bytes) AS BIGINT) AS chunk_size
 FROM storage_files f LEFT JOIN table_layouts l USING (table_name)
 WHERE f.chunk_start IS NOT NULL

@@ -12,6 +12,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridlake.schema import SOURCE_TABLES
 from gridlake.session import configure
 
 # The clock of "now"-relative reports and the meters of single-meter panels.
@@ -25,6 +26,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of ``data_dir`` as stored."""
+    """A table of ``data_dir`` with its declared schema (inferred for unknown names)."""
     configure(spark)
-    return spark.read.parquet(table_path(data_dir, name))
+    schema = SOURCE_TABLES.get(name)
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(table_path(data_dir, name))

@@ -62,3 +62,40 @@ RUN_LOG = T.StructType(
         T.StructField("config", T.StringType(), True),
     ]
 )
+
+CSV_LINES = T.StructType(
+    [
+        T.StructField("file_name", T.StringType(), True),
+        T.StructField("line_no", T.LongType(), True),
+        T.StructField("line", T.StringType(), True),
+    ]
+)
+
+STORAGE_FILES = T.StructType(
+    [
+        T.StructField("table_name", T.StringType(), True),
+        T.StructField("path", T.StringType(), True),
+        T.StructField("chunk_start", T.TimestampType(), True),
+        T.StructField("bytes", T.LongType(), True),
+        T.StructField("modified_at", T.TimestampType(), True),
+        T.StructField("snapshot", T.StringType(), True),
+    ]
+)
+
+TABLE_LAYOUTS = T.StructType(
+    [T.StructField(c, T.StringType(), True) for c in ["table_name", "kind", "chunk_interval", "source_table", "bucket_width", "compress_after", "compress_orderby"]]
+    + [T.StructField("created_at", T.TimestampType(), True)]
+)
+
+# Declared schemas of the stored source tables, by table name.
+SOURCE_TABLES = {
+    "csv_lines": CSV_LINES,
+    "storage_files": STORAGE_FILES,
+    "table_layouts": TABLE_LAYOUTS,
+    "run_log": RUN_LOG,
+    "meter_messages": MESSAGES,
+    "energy_readings": READINGS,
+    "stored_rollup_15m": ROLLUP,
+    "stored_rollup_1h": ROLLUP,
+    "stored_rollup_1d": ROLLUP,
+}

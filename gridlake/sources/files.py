@@ -14,6 +14,13 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isFile()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists (a metadata call, no Spark job)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def stream_location(spark: SparkSession, reader: DataStreamReader | DataFrameReader, path: str) -> tuple:
     """File streams watch folders: a single file is watched as its folder with a name filter."""
     if is_file(spark, path):

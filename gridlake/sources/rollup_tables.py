@@ -21,7 +21,6 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from gridlake.session import materialize
 from gridlake.functions.time import as_utc, ceil_instant, chunk_start, epoch_seconds, floor_instant, parse_interval
@@ -37,7 +36,7 @@ def read_rollup(spark: SparkSession, path: str) -> DataFrame:
     """Rows of a stored rollup: a gridlake rollup table or plain Parquet with the rollup columns."""
     if table_meta(spark, path) is not None:
         return spark.read.schema(STORED_ROLLUP).option("basePath", path).parquet(path).select(*ROLLUP_COLUMNS)
-    return spark.read.parquet(path).select(*ROLLUP_COLUMNS)
+    return spark.read.schema(ROLLUP).parquet(path).select(*ROLLUP_COLUMNS)
 
 
 def _partitioned(df: DataFrame) -> DataFrame:
@@ -133,12 +132,3 @@ def open_rollup_tables(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
         df = read_rollup(spark, p).select(F.lit(width).alias("width"), *ROLLUP_COLUMNS)
         out = df if out is None else out.unionByName(df)
     return out
-
-
-def exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
-

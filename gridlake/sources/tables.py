@@ -32,6 +32,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from gridlake.session import materialize
+from gridlake.sources.files import exists
 from gridlake.functions.time import as_utc, chunk_start, epoch_seconds, floor_instant, parse_interval
 from gridlake.schema import READING_COLUMNS, READINGS
 
@@ -61,6 +62,8 @@ def _name(path: str) -> str:
 
 def table_meta(spark: SparkSession, path: str) -> dict | None:
     """The table's declared metadata, or None when ``path`` is not a gridlake table."""
+    if not exists(spark, f"{path}/{META_DIR}"):
+        return None
     try:
         rows = spark.read.schema("name string, kind string, chunk_interval string, columns string, created_at timestamp").json(
             f"{path}/{META_DIR}"
@@ -126,7 +129,7 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     """Readings of a gridlake table, or of any Parquet data with the readings columns."""
     if table_meta(spark, path) is not None:
         return read_stored(spark, path).select(*READING_COLUMNS)
-    return spark.read.parquet(path).select(*READING_COLUMNS)
+    return spark.read.schema(READINGS).parquet(path).select(*READING_COLUMNS)
 
 
 CHUNK_METADATA_KEY = "chunk_interval_seconds"
@@ -139,7 +142,7 @@ def read_readings(spark: SparkSession, path: str) -> DataFrame:
     read as it is."""
     meta = table_meta(spark, path)
     if meta is None:
-        return spark.read.parquet(path).select(*READING_COLUMNS)
+        return spark.read.schema(READINGS).parquet(path).select(*READING_COLUMNS)
     seconds = parse_interval(meta["chunk_interval"]).micros // 1_000_000
     return read_stored(spark, path).select(
         *READING_COLUMNS, F.col("chunk_start").alias("chunk_start", metadata={CHUNK_METADATA_KEY: seconds})
@@ -287,7 +290,7 @@ def scan(spark: SparkSession, path: str, start=None, end=None) -> DataFrame:
     """
     meta = table_meta(spark, path)
     if meta is None:
-        df = spark.read.parquet(path).select(*READING_COLUMNS)
+        df = spark.read.schema(READINGS).parquet(path).select(*READING_COLUMNS)
     else:
         df = read_stored(spark, path)
         lo, hi = chunk_bounds(start, end, meta["chunk_interval"])
