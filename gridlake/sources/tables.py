@@ -336,6 +336,8 @@ def list_chunks(spark: SparkSession, path: str) -> DataFrame:
 
 
 COMPACTIONS_DIR = "_compactions"
+COMPACTED_LOAD = "compacted"
+MERGE_THREADS = 4
 
 
 def compact_cold(
@@ -348,15 +350,24 @@ def compact_cold(
     """Rewrite cold partitions compressed and ordered by time, newest first.
 
     A partition is cold when its end is at or before ``as_of - older_than``.
-    All cold ``(chunk_start, load)`` folders not compacted before are
-    rewritten in one job: their rows are materialised in the checkpoint
-    folder, range-partitioned on ``(chunk_start, load, timestamp desc)`` and
-    written back with dynamic partition overwrite, so each folder is replaced
-    by sorted, compressed files with exactly the same rows. Warm partitions
-    are not read or written. Compacted folders are recorded in a small log,
-    so a rerun rewrites only folders added since (late rows). Returns the
-    partition starts rewritten.
+    Folders compacted before are recorded in a small log and skipped, so a
+    rerun changes nothing and only partitions that received late rows since
+    are touched again. The rows of all cold partitions to rewrite are first
+    materialised in the checkpoint folder (the job overwrites files it reads).
+
+    - A partition holding one load folder is rewritten in place; all such
+      partitions go in one job, range-partitioned on
+      ``(chunk_start, load, timestamp desc)`` and written with dynamic
+      partition overwrite.
+    - A partition holding several load folders (one per streamed micro-batch)
+      is merged into a single ``load=compacted`` folder by overwriting that
+      partition's folder; these jobs run a few at a time.
+
+    Rows are neither added, dropped nor changed. Returns the partition starts
+    rewritten.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     from gridlake.operators.filters import resolve_as_of
 
     meta = table_meta(spark, path)
@@ -364,31 +375,59 @@ def compact_cold(
         raise ValueError(f"{path} is not a gridlake readings table")
     width_s = parse_interval(meta["chunk_interval"]).micros // 1_000_000
     cutoff_s = epoch_seconds(resolve_as_of(as_of) - parse_interval(older_than).timedelta())
-    cold = list_chunks(spark, path).filter(F.col("chunk_start") + F.lit(width_s) <= F.lit(cutoff_s))
+    present = list_chunks(spark, path)
+    cold = present.filter(F.col("chunk_start") + F.lit(width_s) <= F.lit(cutoff_s))
     try:
         done = spark.read.schema("chunk_start long, load string, compacted_at timestamp").parquet(f"{path}/{COMPACTIONS_DIR}")
-        cold = cold.join(done.select("chunk_start", "load"), ["chunk_start", "load"], "left_anti")
+        todo = cold.join(done.select("chunk_start", "load"), ["chunk_start", "load"], "left_anti")
     except AnalysisException:
-        pass
-    pairs = materialize(cold)
-    chunks = sorted(r[0] for r in pairs.select("chunk_start").distinct().collect())
-    if not chunks:
+        todo = cold
+    touched = todo.select("chunk_start").distinct()
+    counts = materialize(
+        present.join(touched, "chunk_start").groupBy("chunk_start").agg(F.count(F.lit(1)).alias("loads"))
+    )
+    plan = {r["chunk_start"]: r["loads"] for r in counts.collect()}
+    if not plan:
         return []
-    rows = read_stored(spark, path).filter(F.col("chunk_start").isin(chunks)).join(pairs, ["chunk_start", "load"])
-    staged = materialize(rows.select(*STORED.fieldNames()))
+    chunks = sorted(plan)
+    staged = materialize(read_stored(spark, path).filter(F.col("chunk_start").isin(chunks)).select(*STORED.fieldNames()))
+    single = [c for c in chunks if plan[c] == 1]
+    merged = [c for c in chunks if plan[c] > 1]
     order = ["chunk_start", "load", F.desc("timestamp")]
-    (
-        staged.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("compression", compression)
-        .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
-        .partitionBy("chunk_start", "load")
-        .parquet(path)
-    )
-    pairs.withColumn("compacted_at", F.lit(datetime.now(timezone.utc))).coalesce(1).write.mode("append").parquet(
+    if single:
+        (
+            staged.filter(F.col("chunk_start").isin(single))
+            .repartitionByRange(*order)
+            .sortWithinPartitions(*order)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .option("compression", compression)
+            .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+            .partitionBy("chunk_start", "load")
+            .parquet(path)
+        )
+
+    def merge(start: int) -> None:
+        (
+            staged.filter(F.col("chunk_start") == F.lit(start))
+            .drop("chunk_start")
+            .withColumn("load", F.lit(COMPACTED_LOAD))
+            .repartitionByRange(F.desc("timestamp"))
+            .sortWithinPartitions(F.desc("timestamp"))
+            .write.mode("overwrite")
+            .option("compression", compression)
+            .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+            .partitionBy("load")
+            .parquet(f"{path}/chunk_start={start}")
+        )
+
+    if merged:
+        with ThreadPoolExecutor(max_workers=MERGE_THREADS) as pool:
+            list(pool.map(merge, merged))
+    spark.catalog.refreshByPath(path)
+    log = list_chunks(spark, path).filter(F.col("chunk_start").isin(chunks))
+    log.withColumn("compacted_at", F.lit(datetime.now(timezone.utc))).coalesce(1).write.mode("append").parquet(
         f"{path}/{COMPACTIONS_DIR}"
     )
-    spark.catalog.refreshByPath(path)
     return chunks

@@ -152,3 +152,33 @@ def test_time_filters_prune_partitions(spark, scratch_dir):
         q.daily_energy_range(_src(spark), as_of=REPORT_AS_OF),
         ordered=True,
     )
+
+
+def test_compaction_merges_streamed_loads(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "merge")
+    src = _src(spark)
+    T.create_table(spark, path, "1 day")
+    parts = src.randomSplit([1.0, 1.0, 1.0], seed=7)
+    for i, part in enumerate(parts):
+        T.append_readings(part.drop("id"), path, load_id=f"batch-{i}")
+    before = T.read_table(spark, path).drop("id").collect()
+    done = T.compact_cold(spark, path, "24 hours", REPORT_AS_OF)
+    assert done
+    assert_same_rows(T.read_table(spark, path).drop("id"), before)
+    ids = T.read_table(spark, path).select("id")
+    assert ids.distinct().count() == ids.count() == src.count()
+    for c in done:
+        folders = [n for n in os.listdir(os.path.join(path, f"chunk_start={c}")) if not n.startswith(("_", "."))]
+        assert folders in (["load=compacted"], [f"load=batch-{i}" for i in range(3) if os.path.isdir(os.path.join(path, f"chunk_start={c}", f"load=batch-{i}"))])
+    assert T.compact_cold(spark, path, "24 hours", REPORT_AS_OF) == []
+    # A made-up late reading lands in a compacted partition; the next run merges it in.
+    late = spark.createDataFrame(
+        [("7777777777", datetime(2026, 12, 20, 6, tzinfo=timezone.utc), 1.0, 230.0, 1.0, 50.0, 0.1)],
+        "meter_id string, timestamp timestamp, power double, voltage double, current double, frequency double, energy double",
+    )
+    T.append_readings(late, path, load_id="late")
+    again = T.compact_cold(spark, path, "24 hours", REPORT_AS_OF)
+    chunk = int(datetime(2026, 12, 20, tzinfo=timezone.utc).timestamp())
+    assert again == [chunk]
+    assert [n for n in os.listdir(os.path.join(path, f"chunk_start={chunk}")) if not n.startswith(("_", "."))] == ["load=compacted"]
+    assert T.read_table(spark, path).count() == src.count() + 1
