@@ -57,3 +57,10 @@ def test_matches_duckdb_sql(spark, name, scale):
     actual = job(spark, folder)
     expected = duck(folder).sql(sql).fetchall()
     assert_same_rows(actual, expected, ordered=ordered)
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_plans_stay_in_the_jvm(spark, name):
+    job = CASES[name][0]
+    plan = job(spark, data_dir("sf0.01"))._jdf.queryExecution().executedPlan().toString()
+    assert "EvalPython" not in plan and "PythonUDF" not in plan
