@@ -379,10 +379,10 @@ def compact_cold(
     cold = present.filter(F.col("chunk_start") + F.lit(width_s) <= F.lit(cutoff_s))
     try:
         done = spark.read.schema("chunk_start long, load string, compacted_at timestamp").parquet(f"{path}/{COMPACTIONS_DIR}")
-        todo = cold.join(done.select("chunk_start", "load"), ["chunk_start", "load"], "left_anti")
+        pending = cold.join(done.select("chunk_start", "load"), ["chunk_start", "load"], "left_anti")
     except AnalysisException:
-        todo = cold
-    touched = todo.select("chunk_start").distinct()
+        pending = cold
+    touched = pending.select("chunk_start").distinct()
     counts = materialize(
         present.join(touched, "chunk_start").groupBy("chunk_start").agg(F.count(F.lit(1)).alias("loads"))
     )
