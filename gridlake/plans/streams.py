@@ -13,7 +13,8 @@ from gridlake.sources.messages import read_messages
 from gridlake.sources.rollup_tables import open_rollup_tables
 from gridlake.sources.tables import create_table, read_table
 from gridlake.streaming.ingest import ingest_stream
-from gridlake.streaming.rollups import maintain_rollups, tick_all
+from gridlake.streaming.live import start_live_service
+from gridlake.streaming.rollups import maintain_rollups
 
 
 def ingest_message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,14 +50,8 @@ def live_ingest_and_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
     create_table(spark, table)
     rollups = seed_rollups(spark, data_dir, base)
     stream = read_messages(spark, table_path(data_dir, "meter_messages"), stream=True)
-    q = ingest_stream(
-        stream,
-        table,
-        f"{base}/quarantine",
-        f"{base}/_checkpoint",
-        name="live",
-        available_now=True,
-        after=lambda _df, _bid: tick_all(spark, table, rollups, REPORT_AS_OF),
+    q = start_live_service(
+        stream, table, f"{base}/quarantine", rollups, f"{base}/_checkpoint", clock=lambda: REPORT_AS_OF, available_now=True
     )
     q.awaitTermination()
     return open_rollup_tables(spark, rollups)
