@@ -257,9 +257,10 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     message is accepted, else 'invalid_json', 'missing_meter_id' or 'bad_value'
     (the first that applies). One pass; the topic is not consulted.
 
-    The decoded columns pass through a one-row ``inline`` generator before any
-    later filter on ``reason``: Catalyst cannot push a filter below a
-    generator, so the parse runs once per message instead of being inlined
+    The result is computed in an ordinary (code-generated) projection and then
+    passed through a one-row ``inline`` generator of plain column references
+    before any later filter on ``reason``: Catalyst cannot push a filter below
+    a generator, so the parse runs once per message instead of being inlined
     into the filter condition.
     """
     d = _decoded(spread(messages))
@@ -288,7 +289,8 @@ def classify_messages(messages: DataFrame) -> DataFrame:
         .when(meter.isNull(), "missing_meter_id")
         .when(ts.isNull() | ~all_ok, "bad_value")
     )
-    return staged.select(F.inline(F.array(F.struct(*fields, reason.alias("reason")))))
+    computed = staged.select(*fields, reason.alias("reason"))
+    return computed.select(F.inline(F.array(F.struct(*[F.col(c) for c in computed.columns]))))
 
 
 def accepted(classified: DataFrame) -> DataFrame:
