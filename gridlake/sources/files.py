@@ -21,6 +21,27 @@ def exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def read_small_text(spark: SparkSession, folder: str) -> list[str]:
+    """Contents of the data files in a small metadata folder, read through the
+    Hadoop file system API without a Spark job. Files starting with '_' or '.'
+    are skipped. Only for folders of a few kilobytes."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return []
+    out = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if status.isFile() and not name.startswith(("_", ".")):
+            stream = fs.open(status.getPath())
+            try:
+                out.append(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+            finally:
+                stream.close()
+    return out
+
+
 def stream_location(spark: SparkSession, reader: DataStreamReader | DataFrameReader, path: str) -> tuple:
     """File streams watch folders: a single file is watched as its folder with a name filter."""
     if is_file(spark, path):

@@ -32,7 +32,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from gridlake.session import materialize
-from gridlake.sources.files import exists
+from gridlake.sources.files import read_small_text
 from gridlake.functions.time import as_utc, chunk_start, epoch_seconds, floor_instant, parse_interval
 from gridlake.schema import READING_COLUMNS, READINGS
 
@@ -61,16 +61,18 @@ def _name(path: str) -> str:
 
 
 def table_meta(spark: SparkSession, path: str) -> dict | None:
-    """The table's declared metadata, or None when ``path`` is not a gridlake table."""
-    if not exists(spark, f"{path}/{META_DIR}"):
-        return None
-    try:
-        rows = spark.read.schema("name string, kind string, chunk_interval string, columns string, created_at timestamp").json(
-            f"{path}/{META_DIR}"
-        ).collect()
-    except AnalysisException:
+    """The table's declared metadata, or None when ``path`` is not a gridlake table.
+
+    The metadata is one JSON line written by :func:`_write_meta`; it is read
+    directly from storage, so opening a table costs no Spark job.
+    """
+    lines = [ln for text in read_small_text(spark, f"{path}/{META_DIR}") for ln in text.splitlines() if ln.strip()]
+    if not lines:
         return None
-    return rows[0].asDict() if rows else None
+    meta = json.loads(lines[0])
+    if meta.get("created_at"):
+        meta["created_at"] = datetime.fromisoformat(meta["created_at"].replace("Z", "+00:00"))
+    return meta
 
 
 def _write_meta(spark: SparkSession, path: str, kind: str, chunk_interval: str, schema: T.StructType) -> None:
