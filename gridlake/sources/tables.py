@@ -4,6 +4,7 @@ Layout of a table at ``path``::
 
     path/_table/                       one-row JSON: name, interval, columns
     path/_loads/load=<id>/             one row per write: id range and row count
+    path/_compactions/                 (chunk_start, load) folders already compacted
     path/chunk_start=<epoch s>/load=<id>/part-*.parquet
 
 ``chunk_start`` is the row's timestamp floored to the table's interval counted
