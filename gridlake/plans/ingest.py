@@ -81,6 +81,13 @@ def load_csv_into(spark: SparkSession, lines: DataFrame, table: str) -> tuple[st
     return load_id, report
 
 
+def load_csv_files(spark: SparkSession, paths: str | list[str], table: str) -> tuple[str, DataFrame]:
+    """Bulk-load CSV files from storage into the readings table at ``table``,
+    each file all or nothing. Returns the load id and the per-file report."""
+    configure(spark)
+    return load_csv_into(spark, csvfiles.read_csv_lines(spark, paths), table)
+
+
 def bulk_load_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landed CSV lines into a copy of the readings table; return the loaded rows."""
     table = seed_readings_table(spark, data_dir, f"{work_dir(spark, 'bulk')}/energy_readings")

@@ -160,3 +160,18 @@ def test_bulk_load_appends_with_new_ids(spark):
     assert not set(ids) & {r[0] for r in old.select("id").collect()}
     rows, _ = python_load([tuple(r) for r in spark.read.parquet(f"{folder}/csv_lines.parquet").collect()])
     assert len(ids) == len(rows)
+
+
+def test_load_csv_files_into_table(spark, scratch_dir):
+    from gridlake.plans import ingest
+    from gridlake.sources.tables import create_table
+
+    src = spark.read.parquet(f"{data_dir('odd')}/energy_readings.parquet")
+    files = os.path.join(scratch_dir, "csv-in")
+    csvfiles.export_csv(src, files)
+    table = os.path.join(scratch_dir, "csv-table")
+    create_table(spark, table)
+    load_id, report = ingest.load_csv_files(spark, files, table)
+    assert {r["status"] for r in report.collect()} == {"loaded"}
+    got = read_table(spark, table)
+    assert got.count() == src.count() and got.select("id").distinct().count() == src.count()
