@@ -84,6 +84,7 @@ def test_regions_are_first_code_point(spark):
 
 def test_missing_timing_is_null_cell(spark):
     t = ts(2024, 1, 1)
+    # Made-up run records: Q1 in two configurations, Q2 in one with no time.
     runs = spark.createDataFrame(
         [("Q1", "d", 1, 10.0, "f", t, "1-day"), ("Q1", "d", 1, 30.0, "f", t, "3-hour"), ("Q2", "d", 1, None, "f", t, "1-day")],
         RUN_LOG,
@@ -111,6 +112,7 @@ def test_pretty_size_rule(spark):
 
 
 def test_storage_stats_table_without_files(spark):
+    # Made-up layouts and file listing: t2 has no files.
     layouts = spark.createDataFrame(
         [("t1", "readings", "1 day"), ("t2", "readings", "1 day"), ("r", "rollup", "10 days")],
         "table_name string, kind string, chunk_interval string",

@@ -70,6 +70,7 @@ def test_repeated_tick_changes_nothing_and_late_rows_fold_in(spark, scratch_dir)
 
 def test_refresh_empties_partitions_without_readings(spark, scratch_dir):
     path = os.path.join(scratch_dir, "emptied")
+    # Made-up stored rollup rows in two partitions; the refresh window covers the first only.
     stored = spark.createDataFrame(
         [("1", datetime(2024, 1, 5, 1, tzinfo=UTC), 1.0, 1.0, 1.0), ("1", datetime(2024, 2, 5, 1, tzinfo=UTC), 2.0, 2.0, 2.0)],
         "meter_id string, bucket timestamp, avg_power double, max_power double, total_energy double",

@@ -19,6 +19,7 @@ def test_run_logs_round_trip_with_labels(spark, scratch_dir):
 
 
 def test_write_report_keeps_text(spark, scratch_dir):
+    # Made-up report rows with a leading blank and a comma.
     df = spark.createDataFrame([(" a", 1), ("b,c", None)], "name string, n int")
     out = os.path.join(scratch_dir, "report")
     write_report(df, out)

@@ -32,6 +32,7 @@ def test_create_table_and_keep_existing(spark, scratch_dir):
 
 def test_weekly_partitions_start_on_thursday(spark, scratch_dir):
     path = os.path.join(scratch_dir, "weekly")
+    # A made-up reading on a Wednesday.
     rows = [(1, "7", datetime(2024, 1, 10, 12, tzinfo=timezone.utc), 1.0, 230.0, 4.0, 50.0, 0.1)]
     T.write_partitioned(spark.createDataFrame(rows, READINGS), path, "1 week", replace=True)
     start = T.read_stored(spark, path).select(F.timestamp_seconds("chunk_start")).collect()[0][0]
