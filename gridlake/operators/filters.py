@@ -7,7 +7,7 @@ filter and, on partitioned tables, as a partition filter.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -87,7 +87,8 @@ def between(df: DataFrame, start: datetime | str, end: datetime | str, col: str
 
 def half_open(df: DataFrame, start: datetime | str | None, end: datetime | str | None, col: str = "timestamp") -> DataFrame:
     """Rows with ``start <= col < end``; a None bound is unbounded."""
-    df = _partition_bounds(df, col, as_utc(start) if start is not None else None, as_utc(end) if end is not None else None)
+    last = as_utc(end) - timedelta(microseconds=1) if end is not None else None
+    df = _partition_bounds(df, col, as_utc(start) if start is not None else None, last)
     cond: Column | None = None
     if start is not None:
         cond = F.col(col) >= F.lit(as_utc(start))

@@ -55,10 +55,11 @@ FROM run_log GROUP BY 1, 2
 def timing_pivot(runs: DataFrame, configs: list[str] | None = None) -> DataFrame:
     """Mean time per query (rows, sorted) and configuration (columns).
 
-    A query missing from a configuration has a NULL cell.
+    A query missing from a configuration has a NULL cell; queries that none of
+    the configurations ran are left out.
     """
     configs = configs or ["1-day", "3-hour", "1-week"]
-    return runs.groupBy("query_id").pivot("config", configs).avg("execution_ms").orderBy("query_id")
+    return runs.where(F.col("config").isin(configs)).groupBy("query_id").pivot("config", configs).avg("execution_ms").orderBy("query_id")
 
 
 TIMING_PIVOT_SQL = """
@@ -66,7 +67,7 @@ SELECT query_id,
        avg(execution_ms) FILTER (WHERE config = '1-day') AS "1-day",
        avg(execution_ms) FILTER (WHERE config = '3-hour') AS "3-hour",
        avg(execution_ms) FILTER (WHERE config = '1-week') AS "1-week"
-FROM run_log GROUP BY 1 ORDER BY 1
+FROM run_log WHERE config IN ('1-day', '3-hour', '1-week') GROUP BY 1 ORDER BY 1
 """
 
 

@@ -60,14 +60,3 @@ def materialize(df):
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def spread(df):
-    """Give CPU-heavy per-row work (payload and CSV parsing) at least one task
-    per core: a batch input with fewer partitions than the default parallelism
-    (a few large row groups) is round-robin repartitioned; larger inputs, and
-    streams, are left as they are, so at scale no shuffle is added."""
-    if df.isStreaming:
-        return df
-    want = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(want) if df.rdd.getNumPartitions() < want else df

@@ -82,7 +82,7 @@ def refresh_rollup(
     if meta is None:
         raise ValueError(f"{path} is not a gridlake rollup table")
     w = parse_interval(width)
-    lo = ceil_instant(as_utc(start), width) if start is not None else datetime(1970, 1, 1, tzinfo=timezone.utc)
+    lo = ceil_instant(as_utc(start), width) if start is not None else datetime(1, 1, 2, tzinfo=timezone.utc)
     hi = floor_instant(as_utc(end), width) if end is not None else datetime(9999, 1, 1, tzinfo=timezone.utc)
     if hi <= lo:
         return {"width": width, "start": lo, "end": hi, "chunks": []}

@@ -25,7 +25,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -91,6 +91,13 @@ def table_interval(spark: SparkSession, path: str) -> str | None:
     return meta["chunk_interval"] if meta else None
 
 
+def _has_files(spark: SparkSession, path: str) -> bool:
+    try:
+        return bool(spark.read.parquet(path).columns)
+    except AnalysisException:
+        return False
+
+
 def create_table(
     spark: SparkSession,
     path: str,
@@ -115,7 +122,7 @@ def create_table(
         if [f.name for f in schema.fields] != READING_COLUMNS:
             raise ValueError(f"{like} does not have the readings columns")
         schema = READINGS
-    if table_meta(spark, path) is not None and not recreate:
+    if not recreate and (table_meta(spark, path) is not None or _has_files(spark, path)):
         return read_table(spark, path)
     empty = spark.createDataFrame([], STORED)
     empty.write.mode("overwrite").partitionBy("chunk_start", "load").parquet(path)
@@ -268,11 +275,12 @@ def append_readings(
     rows = df.select(*[c for c in READING_COLUMNS if c != "id"]).persist()
     try:
         with_ids, total = assign_ids(rows, base)
+        # The ids are reserved first: if the write fails, they stay unused.
+        _record_load(spark, path, load_id, base, total)
         if total:
             write_partitioned(with_ids.select(*READING_COLUMNS), path, interval, load_id=load_id)
         elif meta is None:
             _write_meta(spark, path, "readings", interval, READINGS)
-        _record_load(spark, path, load_id, base, total)
     finally:
         rows.unpersist()
     return load_id, total
@@ -281,7 +289,7 @@ def append_readings(
 def chunk_bounds(start, end, interval: str) -> tuple[int | None, int | None]:
     """Epoch-second partition values that can hold ``[start, end)``."""
     lo = epoch_seconds(floor_instant(as_utc(start), interval)) if start is not None else None
-    hi = epoch_seconds(floor_instant(as_utc(end), interval)) if end is not None else None
+    hi = epoch_seconds(floor_instant(as_utc(end) - timedelta(microseconds=1), interval)) if end is not None else None
     return lo, hi
 
 
@@ -339,8 +347,6 @@ def list_chunks(spark: SparkSession, path: str) -> DataFrame:
 
 
 COMPACTIONS_DIR = "_compactions"
-COMPACTED_LOAD = "compacted"
-MERGE_THREADS = 4
 
 
 def compact_cold(
@@ -353,24 +359,16 @@ def compact_cold(
     """Rewrite cold partitions compressed and ordered by time, newest first.
 
     A partition is cold when its end is at or before ``as_of - older_than``.
-    Folders compacted before are recorded in a small log and skipped, so a
-    rerun changes nothing and only partitions that received late rows since
-    are touched again. The rows of all cold partitions to rewrite are first
-    materialised in the checkpoint folder (the job overwrites files it reads).
-
-    - A partition holding one load folder is rewritten in place; all such
-      partitions go in one job, range-partitioned on
-      ``(chunk_start, load, timestamp desc)`` and written with dynamic
-      partition overwrite.
-    - A partition holding several load folders (one per streamed micro-batch)
-      is merged into a single ``load=compacted`` folder by overwriting that
-      partition's folder; these jobs run a few at a time.
+    Every load folder of a cold partition is rewritten under its own name, and
+    only folders that were read are replaced: readings appended meanwhile stay,
+    and a load that is repeated later still replaces its own rows. Folders
+    compacted before are recorded in a small log and skipped, so a rerun changes
+    nothing. The rows are first materialised in the checkpoint folder (the job
+    overwrites files it reads).
 
     Rows are neither added, dropped nor changed. Returns the partition starts
     rewritten.
     """
-    from concurrent.futures import ThreadPoolExecutor
-
     from gridlake.operators.filters import resolve_as_of
 
     meta = table_meta(spark, path)
@@ -378,59 +376,29 @@ def compact_cold(
         raise ValueError(f"{path} is not a gridlake readings table")
     width_s = parse_interval(meta["chunk_interval"]).micros // 1_000_000
     cutoff_s = epoch_seconds(resolve_as_of(as_of) - parse_interval(older_than).timedelta())
-    present = list_chunks(spark, path)
-    cold = present.filter(F.col("chunk_start") + F.lit(width_s) <= F.lit(cutoff_s))
+    cold = list_chunks(spark, path).filter(F.col("chunk_start") + F.lit(width_s) <= F.lit(cutoff_s))
     try:
         done = spark.read.schema("chunk_start long, load string, compacted_at timestamp").parquet(f"{path}/{COMPACTIONS_DIR}")
         pending = cold.join(done.select("chunk_start", "load"), ["chunk_start", "load"], "left_anti")
     except AnalysisException:
         pending = cold
-    touched = pending.select("chunk_start").distinct()
-    counts = materialize(
-        present.join(touched, "chunk_start").groupBy("chunk_start").agg(F.count(F.lit(1)).alias("loads"))
-    )
-    plan = {r["chunk_start"]: r["loads"] for r in counts.collect()}
-    if not plan:
+    pending = materialize(pending)
+    chunks = sorted(r[0] for r in pending.select("chunk_start").distinct().collect())
+    if not chunks:
         return []
-    chunks = sorted(plan)
-    staged = materialize(read_stored(spark, path).filter(F.col("chunk_start").isin(chunks)).select(*STORED.fieldNames()))
-    single = [c for c in chunks if plan[c] == 1]
-    merged = [c for c in chunks if plan[c] > 1]
+    stored = read_stored(spark, path).filter(F.col("chunk_start").isin(chunks))
+    staged = materialize(stored.join(pending, ["chunk_start", "load"], "left_semi").select(*STORED.fieldNames()))
     order = ["chunk_start", "load", F.desc("timestamp")]
-    if single:
-        (
-            staged.filter(F.col("chunk_start").isin(single))
-            .repartitionByRange(*order)
-            .sortWithinPartitions(*order)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .option("compression", compression)
-            .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
-            .partitionBy("chunk_start", "load")
-            .parquet(path)
-        )
-
-    def merge(start: int) -> None:
-        (
-            staged.filter(F.col("chunk_start") == F.lit(start))
-            .drop("chunk_start")
-            .withColumn("load", F.lit(COMPACTED_LOAD))
-            .repartitionByRange(F.desc("timestamp"))
-            .sortWithinPartitions(F.desc("timestamp"))
-            .write.mode("overwrite")
-            .option("compression", compression)
-            .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-            .partitionBy("load")
-            .parquet(f"{path}/chunk_start={start}")
-        )
-
-    if merged:
-        with ThreadPoolExecutor(max_workers=MERGE_THREADS) as pool:
-            list(pool.map(merge, merged))
-    spark.catalog.refreshByPath(path)
-    log = list_chunks(spark, path).filter(F.col("chunk_start").isin(chunks))
-    log.withColumn("compacted_at", F.lit(datetime.now(timezone.utc))).coalesce(1).write.mode("append").parquet(
-        f"{path}/{COMPACTIONS_DIR}"
+    (
+        staged.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .option("compression", compression)
+        .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+        .partitionBy("chunk_start", "load")
+        .parquet(path)
     )
+    spark.catalog.refreshByPath(path)
+    pending.withColumn("compacted_at", F.lit(datetime.now(timezone.utc))).coalesce(1).write.mode("append").parquet(f"{path}/{COMPACTIONS_DIR}")
     return chunks

@@ -8,8 +8,8 @@ rejected ones, with their reason, to the quarantine table.
 Delivery is exactly once into both tables. The query's checkpoint records
 which source files each batch covers, so a restart resumes after the last
 committed batch. A batch that ran but was not committed is replayed with the
-same id and the same rows; every write of batch ``n`` goes to load ``<name>-n``
-with dynamic partition overwrite and reuses the ids recorded for that load, so
+same id and the same rows; every write of batch ``n`` goes to load
+``<name>-<query id>-n``, where the query id is kept in the checkpoint, with dynamic partition overwrite and reuses the ids recorded for that load, so
 the replay replaces its own output instead of adding to it. Any event time is
 accepted, however late: rows land in the partition of their own timestamp.
 """
@@ -69,10 +69,17 @@ def ingest_stream(
     the rollup policies).
     """
     subscribed = read_meter_topics(messages)
+    spark = messages.sparkSession
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # A new checkpoint counts its batches from 0 again, but has another id.
+        query_id = spark.read.schema("id string").json(f"{checkpoint}/metadata").first()["id"]
+        ingest_batch(batch, batch_id, table, quarantine, f"{name}-{query_id}", after)
+
     writer = (
         subscribed.writeStream.queryName(name)
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, bid: ingest_batch(df, bid, table, quarantine, name, after))
+        .foreachBatch(write)
     )
     if available_now:
         writer = writer.trigger(availableNow=True)

@@ -97,3 +97,17 @@ def test_rollup_upkeep_follows_a_growing_table(spark, scratch_dir):
     got = read_rollup(spark, rollup).filter(F.col("meter_id") == "8888888888").collect()
     assert [(r["bucket"], r["avg_power"]) for r in got] == [(datetime(2027, 1, 3, 5, 0), 3.0)]
     assert read_rollup(spark, rollup).count() == first + 1
+
+
+def test_a_new_checkpoint_keeps_earlier_readings(spark, scratch_dir):
+    base = os.path.join(scratch_dir, "second-checkpoint")
+    table = os.path.join(base, "readings")
+    create_table(spark, table, "1 day")
+    row = spark.read.parquet(os.path.join(data_dir("sf0.001"), "meter_messages.parquet"))
+    sizes = []
+    for k in (1, 2):
+        row.write.parquet(f"{base}/in{k}")
+        stream = spark.readStream.schema(row.schema).parquet(f"{base}/in{k}")
+        ingest_stream(stream, table, f"{base}/bad", f"{base}/checkpoint{k}", available_now=True).awaitTermination()
+        sizes.append(read_table(spark, table).count())
+    assert sizes[0] > 0 and sizes[1] == 2 * sizes[0]

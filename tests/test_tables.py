@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from datetime import datetime, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 from gridlake.plans import REPORT_AS_OF, ingest, layouts
@@ -155,31 +156,77 @@ def test_time_filters_prune_partitions(spark, scratch_dir):
     )
 
 
-def test_compaction_merges_streamed_loads(spark, scratch_dir):
-    path = os.path.join(scratch_dir, "merge")
+def _late(spark, meter="7777777777"):
+    """A made-up late reading of one meter."""
+    return spark.createDataFrame(
+        [(meter, datetime(2026, 12, 20, 6, tzinfo=timezone.utc), 1.0, 230.0, 1.0, 50.0, 0.1)],
+        "meter_id string, timestamp timestamp, power double, voltage double, current double, frequency double, energy double",
+    )
+
+
+def test_compaction_keeps_loads_apart(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "loads")
     src = _src(spark)
     T.create_table(spark, path, "1 day")
     parts = src.randomSplit([1.0, 1.0, 1.0], seed=7)
     for i, part in enumerate(parts):
         T.append_readings(part.drop("id"), path, load_id=f"batch-{i}")
-    before = T.read_table(spark, path).drop("id").collect()
-    done = T.compact_cold(spark, path, "24 hours", REPORT_AS_OF)
-    assert done
-    assert_same_rows(T.read_table(spark, path).drop("id"), before)
-    ids = T.read_table(spark, path).select("id")
-    assert ids.distinct().count() == ids.count() == src.count()
-    for c in done:
-        folders = [n for n in os.listdir(os.path.join(path, f"chunk_start={c}")) if not n.startswith(("_", "."))]
-        assert folders in (["load=compacted"], [f"load=batch-{i}" for i in range(3) if os.path.isdir(os.path.join(path, f"chunk_start={c}", f"load=batch-{i}"))])
+    before = T.read_table(spark, path).collect()
+    assert T.compact_cold(spark, path, "24 hours", REPORT_AS_OF)
+    assert_same_rows(T.read_table(spark, path), before)
     assert T.compact_cold(spark, path, "24 hours", REPORT_AS_OF) == []
-    # A made-up late reading lands in a compacted partition; the next run merges it in.
-    late = spark.createDataFrame(
-        [("7777777777", datetime(2026, 12, 20, 6, tzinfo=timezone.utc), 1.0, 230.0, 1.0, 50.0, 0.1)],
-        "meter_id string, timestamp timestamp, power double, voltage double, current double, frequency double, energy double",
-    )
-    T.append_readings(late, path, load_id="late")
-    again = T.compact_cold(spark, path, "24 hours", REPORT_AS_OF)
+    # A load that is repeated after compaction replaces its own rows.
+    T.append_readings(parts[1].drop("id"), path, load_id="batch-1")
+    assert_same_rows(T.read_table(spark, path).drop("id"), [r[1:] for r in before])
+    T.append_readings(_late(spark), path, load_id="late")
     chunk = int(datetime(2026, 12, 20, tzinfo=timezone.utc).timestamp())
-    assert again == [chunk]
-    assert [n for n in os.listdir(os.path.join(path, f"chunk_start={chunk}")) if not n.startswith(("_", "."))] == ["load=compacted"]
+    assert chunk in T.compact_cold(spark, path, "24 hours", REPORT_AS_OF)
     assert T.read_table(spark, path).count() == src.count() + 1
+
+
+def test_readings_appended_during_compaction_stay(spark, scratch_dir, monkeypatch):
+    path = os.path.join(scratch_dir, "busy")
+    for i in range(2):
+        T.append_readings(_late(spark, f"m{i}"), path, load_id=f"batch-{i}")
+    cut, calls = T.materialize, []
+
+    def append_meanwhile(df):
+        out = cut(df)
+        calls.append(1)
+        if len(calls) == 2:
+            T.append_readings(_late(spark, "meanwhile"), path, load_id="meanwhile")
+        return out
+
+    monkeypatch.setattr(T, "materialize", append_meanwhile)
+    T.compact_cold(spark, path, "24 hours", REPORT_AS_OF)
+    assert {r["meter_id"] for r in T.read_table(spark, path).collect()} == {"m0", "m1", "meanwhile"}
+
+
+def test_ids_of_a_failed_append_are_not_used_again(spark, scratch_dir, monkeypatch):
+    path = os.path.join(scratch_dir, "failed")
+    T.append_readings(_late(spark, "a"), path, load_id="a")
+    write = T.write_partitioned
+
+    def write_then_fail(*args, **kwargs):
+        write(*args, **kwargs)
+        raise OSError("made-up failure after the write")
+
+    monkeypatch.setattr(T, "write_partitioned", write_then_fail)
+    with pytest.raises(OSError):
+        T.append_readings(_late(spark, "b"), path, load_id="b")
+    monkeypatch.setattr(T, "write_partitioned", write)
+    T.append_readings(_late(spark, "c"), path, load_id="c")
+    ids = [r["id"] for r in T.read_table(spark, path).collect()]
+    assert len(ids) == len(set(ids)) == 3
+
+
+def test_create_table_keeps_plain_parquet_readings(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "plain")
+    src = _src(spark)
+    src.write.parquet(path)
+    assert_same_rows(T.create_table(spark, path), src)
+
+
+def test_scan_skips_the_partition_at_its_exclusive_end(spark):
+    start, end = datetime(2026, 12, 1, tzinfo=timezone.utc), datetime(2026, 12, 3, tzinfo=timezone.utc)
+    assert T.chunk_bounds(start, end, "1 day") == (1796083200, 1796169600)
