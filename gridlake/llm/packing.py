@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ STEP_TOKENS = 65_536
 END_OF_TEXT = 1
 #: Characters that are packed at once, and parts of texts whose tokens are remembered.
 HELD_CHARS = 4_000_000
-REMEMBERED = 400_000
+REMEMBERED = 900_000
 
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long, sequence_tokens long, tier int, step_group long"
 _DOUBLE_SPACE = re.compile(r"\s\s")
@@ -58,16 +59,20 @@ class TokenCache:
         if len(self.codes) > REMEMBERED:
             self._forget()
         parts = [self.parts(text) for text in texts]
-        new = list(dict.fromkeys(p for own in parts for p in own if p not in self.codes))
-        if new:
+        counts = np.array([len(own) for own in parts], np.int64)
+        flat = list(chain.from_iterable(parts))
+        known = list(map(self.codes.get, flat, repeat(-1)))
+        codes = np.array(known, np.int64)
+        missing = np.flatnonzero(codes < 0).tolist()
+        if missing:
+            new = list(dict.fromkeys(flat[i] for i in missing))
             ids = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
             sizes = np.array([len(x) for x in ids], np.int64)
             self.codes.update(zip(new, range(len(self.codes), len(self.codes) + len(new))))
             self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])
             self.sizes = np.concatenate([self.sizes, sizes])
-            self.ids = np.concatenate([self.ids, np.fromiter((i for x in ids for i in x), np.uint32, int(sizes.sum()))])
-        counts = np.array([len(own) for own in parts], np.int64)
-        codes = np.fromiter(map(self.codes.__getitem__, (p for own in parts for p in own)), np.int64, int(counts.sum()))
+            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(ids), np.uint32, int(sizes.sum()))])
+            codes[missing] = [self.codes[flat[i]] for i in missing]
         sizes = self.sizes[codes]
         ends = np.concatenate([[0], np.cumsum(sizes)])
         ids = self.ids[np.arange(ends[-1]) + np.repeat(self.starts[codes] - ends[:-1], sizes)]
