@@ -65,7 +65,10 @@ class Examples:
     idf: np.ndarray
     ids: np.ndarray
     toxic: np.ndarray
-    postings: list[tuple[np.ndarray, np.ndarray]]
+    #: Example and weight of all postings by term, and where each block of each term begins.
+    rows: np.ndarray
+    weights: np.ndarray
+    starts: np.ndarray
     maxima: np.ndarray
     #: Calibrated score by tenth of the vote, and of texts without a word of the vocabulary.
     calibration: np.ndarray
@@ -79,12 +82,12 @@ class Examples:
         used, row = np.unique(text, return_inverse=True)
         plain = np.setdiff1d(np.arange(len(toxic)), used)
         order = np.argsort(term, kind="stable")
-        cuts = np.searchsorted(term[order], np.arange(1, len(vocabulary)))
-        postings = list(zip(np.split(row[order], cuts), np.split(weight[order], cuts)))[: len(vocabulary)]
-        maxima = np.zeros((len(vocabulary), -(-len(used) // BLOCK)))
+        blocks = -(-len(used) // BLOCK)
+        starts = np.searchsorted(term[order] * blocks + row[order] // BLOCK, np.arange(len(vocabulary) * blocks + 1))
+        maxima = np.zeros((len(vocabulary), blocks))
         np.maximum.at(maxima, (term, row // BLOCK), weight)
         prior = (toxic.sum() + 0.5) / (len(toxic) + 1) if len(toxic) else 0.0
-        out = Examples(vocabulary, idf, ids[used], toxic[used], postings, maxima, np.arange(10) / 10 + 0.05, float((toxic[plain].sum() + prior) / (len(plain) + 1)))
+        out = Examples(vocabulary, idf, ids[used], toxic[used], row[order], weight[order], starts, maxima, np.arange(10) / 10 + 0.05, float((toxic[plain].sum() + prior) / (len(plain) + 1)))
         bounds = np.searchsorted(text, np.append(used, len(toxic)))
         votes = np.array([out.vote(*out.nearest(term[a:b], weight[a:b], but=i)) for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:]))])
         if len(votes):
@@ -94,25 +97,21 @@ class Examples:
         return out
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, but: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """The most similar examples and their cosines, nearest first; ties go to the example that comes first."""
-        bound = weights @ self.maxima[terms]
+        """The most similar examples and their cosines, nearest first. Among equals, those of blocks with higher maxima come first."""
+        bound = np.round(weights @ self.maxima[terms], 12)
         found, scores = np.zeros(0, np.int64), np.zeros(0)
-        blocks = np.argsort(-bound, kind="stable")
-        step = 4
-        for begin in range(0, len(blocks), step):
-            if len(found) == NEIGHBOURS and bound[blocks[begin]] < scores[-1]:
+        for block in np.argsort(-bound, kind="stable").tolist():
+            if bound[block] <= 0 or len(found) == NEIGHBOURS and bound[block] <= scores[-1]:
                 break
-            near = np.sort(blocks[begin : begin + step])
-            near = near[bound[near] > 0]
-            cosine = np.zeros(len(self.ids))
-            for term, weight in zip(terms, weights):
-                rows, own = self.postings[term]
-                for block in near:
-                    a, b = np.searchsorted(rows, (block * BLOCK, (block + 1) * BLOCK))
-                    cosine[rows[a:b]] += weight * own[a:b]
+            cosine = np.zeros(BLOCK)
+            for term, weight in zip(terms.tolist(), weights.tolist()):
+                at = term * self.maxima.shape[1] + block
+                a, b = self.starts[at], self.starts[at + 1]
+                cosine[self.rows[a:b] - block * BLOCK] += weight * self.weights[a:b]
             some = np.flatnonzero(cosine)
-            found, scores = np.concatenate([found, some[some != but]]), np.concatenate([scores, cosine[some[some != but]]])
-            best = np.lexsort((found, -np.round(scores, 12)))[:NEIGHBOURS]
+            some = some[some + block * BLOCK != but]
+            found, scores = np.concatenate([found, some + block * BLOCK]), np.concatenate([scores, np.round(cosine[some], 12)])
+            best = np.argsort(-scores, kind="stable")[:NEIGHBOURS]
             found, scores = found[best], scores[best]
         return found, scores
 
@@ -166,8 +165,13 @@ def toxicity(text: Column, examples: Examples) -> Column:
         scores, evidence = np.full(len(texts), examples.plain), [[] for _ in range(len(texts))]
         weight = (1 + np.log(count)) * examples.idf[term]
         used, starts = np.unique(at, return_index=True)
+        known: dict[bytes, tuple[np.ndarray, np.ndarray]] = {}  # many texts have the same few words of the vocabulary
         for row, a, b in zip(used.tolist(), starts.tolist(), [*starts[1:].tolist(), len(at)]):
-            found, cosine = examples.nearest(term[a:b], weight[a:b] / np.sqrt((weight[a:b] ** 2).sum()))
+            unit = weight[a:b] / np.sqrt((weight[a:b] ** 2).sum())
+            key = term[a:b].tobytes() + unit.tobytes()
+            if key not in known:
+                known[key] = examples.nearest(term[a:b], unit)
+            found, cosine = known[key]
             scores[row] = examples.score(examples.vote(found, cosine))
             evidence[row] = [{"doc_id": i, "toxic": t, "similarity": c} for i, t, c in zip(examples.ids[found].tolist(), examples.toxic[found].tolist(), cosine.tolist())]
         kind = pa.list_(pa.struct([("doc_id", pa.int64()), ("toxic", pa.int32()), ("similarity", pa.float64())]))
