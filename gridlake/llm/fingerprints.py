@@ -22,6 +22,8 @@ from gridlake.llm.words import distinct_per_text, mix, sums_by_text, words_of
 IDF_BAND = (0.1, 0.95)
 #: Random subsets in four levels: a term belongs to one with a chance of 1/8, 1/32, 1/128 or 1/512.
 SUBSETS = 48
+#: Texts that are hashed at once.
+SLICE = 500
 
 
 def terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -47,7 +49,6 @@ def fingerprint(text: Column, in_band: np.ndarray, subsets: int = SUBSETS) -> Co
     masks = np.repeat(np.array([7, 31, 127, 511], np.uint64), subsets // 4)
     seeds = mix(np.arange(1, subsets + 1, dtype=np.uint64))
 
-    @F.arrow_udf("string")
     def hashes(texts: pa.Array) -> pa.Array:
         values, first = terms(texts)
         kept = np.unpackbits(packed)[cells(values)] == 1
@@ -62,7 +63,11 @@ def fingerprint(text: Column, in_band: np.ndarray, subsets: int = SUBSETS) -> Co
         text = out.astype(">u4").tobytes().hex()
         return pa.array([text[i : i + 8 * subsets] for i in range(0, len(text), 8 * subsets)], pa.string())
 
-    return hashes(text)
+    @F.arrow_udf("string")
+    def in_slices(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([pa.array([], pa.string()), *(hashes(texts.slice(k, SLICE)) for k in range(0, len(texts), SLICE))])
+
+    return in_slices(text)
 
 
 def likeness(one: Column, other: Column, subsets: int = SUBSETS) -> Column:
@@ -104,14 +109,16 @@ def with_next(documents: DataFrame, partitions: int | None = None) -> DataFrame:
         return pa.array([[a, (a - 1) % len(starts)] if head else [a] for a, head in zip(own.tolist(), heads.tolist())], pa.list_(pa.int32()))
 
     def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting = None
-        for batch in batches:
-            out = []
-            for place, guest, *own in zip(*(c.to_pylist() for c in batch.columns)):
-                if waiting and waiting[0] == place:
-                    out.append((*waiting[1], *own[1:]))
-                waiting = None if guest else (place, own)
-            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in out], pa.string() if i else pa.int64()) for i in range(5)], ["doc_id", "text", "fingerprint", "next_text", "next_fingerprint"])
+        last = None
+        for whole in batches:
+            for k in range(0, whole.num_rows, SLICE):
+                batch = whole.slice(k, SLICE)
+                batch = batch if last is None else pa.concat_batches([last, batch])
+                last = batch.slice(batch.num_rows - 1)
+                place, guest = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+                own = np.flatnonzero((place[1:] == place[:-1]) & (guest[:-1] == 0))
+                these, those = batch.take(pa.array(own)), batch.take(pa.array(own + 1))
+                yield pa.RecordBatch.from_arrays([*these.columns[2:], *those.columns[3:]], ["doc_id", "text", "fingerprint", "next_text", "next_fingerprint"])
 
     spread = documents.withColumn("places", ranges("doc_id")).select("doc_id", "text", "fingerprint", F.posexplode("places").alias("guest", "place"))
     ordered = spread.repartition(n, "place").sortWithinPartitions("place", "guest", "doc_id", "text").select("place", "guest", "doc_id", "text", "fingerprint")

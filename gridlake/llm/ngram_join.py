@@ -181,8 +181,11 @@ def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> Data
     least = heads.groupBy("head", "size_class").agg(F.min("node").alias("b"), F.max("node").alias("high")).where("b < high").drop("high")
     clusters = components(heads.join(least, ["head", "size_class"]).select(F.col("node").alias("a"), "b").distinct())
 
-    members = heads.select("node", "set_key", "size").distinct().join(clusters, "node").select(F.col("root").alias("cluster"), "set_key", "size")
-    blocks = members.groupBy("cluster").agg(F.ceil(F.sum("size") / BLOCK_NGRAMS).cast("int").alias("blocks"))
+    members = heads.select("node", "set_key", "size", (F.col("size_class") == size_class).alias("larger")).distinct()
+    members = members.join(clusters, "node").select(F.col("root").alias("cluster"), "set_key", "size", "larger")
+    blocks = members.groupBy("cluster").agg(F.ceil(F.sum("size") / BLOCK_NGRAMS).cast("int").alias("blocks"), F.max("larger").alias("some"))
+    # Clusters of smaller sets only meet once more, in the class of their own size.
+    blocks = blocks.where("some").drop("some")
     holders = described.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
     members.join(blocks, "cluster").groupBy("set_key").agg(F.collect_set(F.struct("cluster", "blocks")).alias("clusters")).join(holders, "set_key").select(
         F.col("doc_id").alias("holder"), "set_key", "clusters"
