@@ -7,10 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from gridlake.llm import contamination, conversations, fingerprints, language, licenses, ngram_join, packing, personal, repeats, toxicity
+from gridlake.llm.joins import short_batches
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return short_batches(spark.read.parquet(f"{data_dir}/{name}.parquet"))
 
 
 def _fold(parts: int) -> F.Column:

@@ -1,4 +1,4 @@
-"""Helpers for joins of whole texts with small keyed tables."""
+"""Helpers for jobs that send whole texts to Python and join them with small keyed tables."""
 
 from __future__ import annotations
 
@@ -16,3 +16,9 @@ def free_name(name: str, frame: DataFrame) -> str:
     while name in taken:
         name += "_"
     return name
+
+
+def short_batches(frame: DataFrame) -> DataFrame:
+    """``frame``, with its session set to send at most 1,000 rows at once to Python: texts are long, and workers hold several copies of a batch."""
+    frame.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    return frame
