@@ -2,16 +2,19 @@
 
 Every job calls :func:`configure` first. It pins the session to UTC (all meter
 times are UTC instants), writes Parquet timestamps as INT64 microseconds so that
-row-group min/max statistics stay usable for pushdown, and turns on adaptive
+row-group min/max statistics stay usable for pushdown, turns on adaptive
 query execution so that shuffle partition counts and skewed joins are re-planned
-at run time.
+at run time, and lets the last value of a repeated JSON key count.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -19,6 +22,7 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
@@ -33,14 +37,16 @@ def configure(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared, reliable folder the cluster names in ``spark.checkpoint.dir``.
 
-    Jobs that write tables or cut lineage put their output under it. When the
-    session names none, a folder under the session's warehouse directory (the
-    cluster's table storage) is used and registered as the checkpoint folder.
+    Jobs that write tables or cut lineage put their output under it. When a
+    session in local mode names none, a folder under its warehouse directory is
+    used; on a cluster that could be a folder of one machine, so it is an error.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
         if not root:
+            if not re.match(r"local(\[|$)", spark.sparkContext.master):
+                raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
             root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_gridlake_checkpoints"
         spark.sparkContext.setCheckpointDir(root)
         root = spark.sparkContext.getCheckpointDir() or root
@@ -52,6 +58,19 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/gridlake/{name}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def stored_copy(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """``df`` written to the shared work folder and read again, for the length of a ``with`` block; then the copy is removed."""
+    spark = df.sparkSession
+    folder = work_dir(spark, name)
+    try:
+        df.write.parquet(folder)
+        yield spark.read.schema(df.schema).parquet(folder)
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def materialize(df):
     """Write ``df`` to the reliable checkpoint folder and cut its lineage.
 

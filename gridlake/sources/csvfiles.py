@@ -23,7 +23,8 @@ from gridlake.schema import CSV_FIELDS, MEASURE_DECIMALS, MEASURES
 from gridlake.sources.messages import ISO_DATETIME
 
 HEADER = ",".join(CSV_FIELDS)
-_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,"]*)'
+# Possessive throughout, so that long fields need no stack.
+_FIELD = r'(?:^|,)("[^"]*+"(?:"[^"]*+")*+|[^,"]*+)'
 _DECIMAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 
 

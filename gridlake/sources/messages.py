@@ -3,14 +3,13 @@
 A message is ``(topic, payload, received_at)`` with a UTF-8 JSON object as
 payload. Decoding runs entirely in JVM expressions:
 
-1. invalid UTF-8 bytes are dropped (``make_valid_utf8`` then removing U+FFFD);
+1. invalid UTF-8 bytes are dropped; genuine U+FFFD characters stay;
 2. the text is parsed once with ``from_json`` into a struct whose known keys are
    ``VARIANT`` values, so each value keeps its JSON type (string ``"0"`` is a
    meter id, number ``0`` is not), a repeated key keeps its last value and a
    bare ``NaN`` is a number; unknown keys are skipped;
 3. the text must be exactly one object: the parser must not flag it corrupt and
-   it must start with ``{`` and end with ``}`` (the parser itself would accept
-   trailing text after the object).
+   nothing may follow the object (the parser itself would ignore what follows).
 
 Meter id and timestamp follow truthiness rules: a value counts when it is not
 null, false, zero, an empty string, an empty list or an empty object.
@@ -31,13 +30,14 @@ JSON_OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "true",
 }
-_OBJECT_TEXT = r"^[ \t\r\n]*\{[\s\S]*\}[ \t\r\n]*$"
+# Texts whose only closing brace is at the end: nothing can follow their object.
+_ONE_BRACE = r"^[ \t\r\n]*+\{[^}]*+\}[ \t\r\n]*+$"
+_BARE_NON_NUMBER = r"(?<=[:\[,\s])[+-]?(NaN|Infinity|INF)(?=[\s,\]}])"
 # ISO-8601 date-time: 'T' or a space between date and time, optional seconds,
 # fraction and offset ('Z', '+hh', '+hh:mm' or '+hhmm').
 ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|z|[+-]\d{2}(:?\d{2})?)?$"
-# A decimal number as text, surrounding blanks allowed; also NaN and infinities,
-# which the readings table stores.
-DECIMAL_TEXT = r"^\s*[+-]?((\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf|infinity))\s*$"
+# A decimal number as text, surrounding blanks allowed.
+DECIMAL_TEXT = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
 
 
 def read_messages(spark: SparkSession, path: str, stream: bool = False, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -88,8 +88,27 @@ def read_meter_topics(messages: DataFrame, prefix: str = TOPIC_PREFIX) -> DataFr
 
 
 def payload_text(payload: Column) -> Column:
-    """Payload bytes as text with invalid UTF-8 bytes dropped."""
-    return F.regexp_replace(F.make_valid_utf8(payload.cast("string")), "\ufffd", "")
+    """Payload bytes as text with invalid UTF-8 bytes dropped.
+
+    Where some are invalid, genuine U+FFFD characters are first written as JSON
+    escapes, so that only the marks of invalid bytes are removed.
+    """
+    text = payload.cast("string")
+    mark = F.lit("\ufffd")
+    kept = F.replace(text, mark, F.lit("\\ufffd"))
+    return F.when(F.is_valid_utf8(text), text).otherwise(F.replace(F.make_valid_utf8(kept), mark, F.lit("")))
+
+
+def _nothing_follows(text: Column) -> Column:
+    """Whether a text that begins with an object ends with it.
+
+    As an array's only element, the object may be followed by a closing bracket
+    at most; a further element after it then goes missing.
+    """
+    plain = F.regexp_replace(text, _BARE_NON_NUMBER, "0")
+    alone = F.json_array_length(F.concat(F.lit("["), plain, F.lit("]"))) == 1
+    joined = F.json_array_length(F.concat(F.lit("["), plain, F.lit(",0]"))) == 2
+    return text.rlike(_ONE_BRACE) | (text.rlike(r"^[ \t\r\n]*+\{") & F.coalesce(alone & joined, F.lit(False)))
 
 
 def _decoded(messages: DataFrame) -> DataFrame:
@@ -97,7 +116,7 @@ def _decoded(messages: DataFrame) -> DataFrame:
     return messages.withColumn("_text", text).withColumn("_p", F.from_json(F.col("_text"), PAYLOAD, JSON_OPTIONS)).withColumn(
         "_is_object",
         F.coalesce(
-            F.col("_p").isNotNull() & F.col(f"_p.{CORRUPT_COLUMN}").isNull() & F.col("_text").rlike(_OBJECT_TEXT),
+            F.col("_p").isNotNull() & F.col(f"_p.{CORRUPT_COLUMN}").isNull() & _nothing_follows(F.col("_text")),
             F.lit(False),
         ),
     )
@@ -143,8 +162,9 @@ def truthy(v: Column, k: Column | None = None) -> Column:
 
 def as_text(v: Column, k: Column | None = None) -> Column:
     """A JSON value rendered as Python's ``str()`` would: strings unchanged,
-    integers in decimal, other numbers in shortest round-trip form ('7.0'),
-    booleans as 'True'/'False'. Lists and objects are rendered as JSON text."""
+    integers of up to 38 digits in decimal, other numbers in shortest round-trip
+    form ('7.0'), booleans as 'True'/'False'. Lists and objects are rendered as
+    JSON text."""
     k = _kind(v) if k is None else k
     d = F.try_variant_get(v, "$", "double")
     float_text = F.when(
@@ -154,6 +174,7 @@ def as_text(v: Column, k: Column | None = None) -> Column:
         F.when(k == "STRING", F.try_variant_get(v, "$", "string"))
         .when(k == "BOOLEAN", F.when(F.try_variant_get(v, "$", "boolean"), "True").otherwise("False"))
         .when(k.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.try_variant_get(v, "$", "long").cast("string"))
+        .when(k.rlike(r"^DECIMAL\(\d+,0\)$") & (F.abs(d) >= F.lit(2.0**63)), F.try_variant_get(v, "$", "decimal(38,0)").cast("string"))
         .when(k.startswith("DECIMAL") | k.isin("DOUBLE", "FLOAT"), float_text)
         .when(k == "VOID", F.lit(None).cast("string"))
         .otherwise(F.to_json(v))
@@ -242,7 +263,7 @@ def _measure(v: Column, k: Column | None = None) -> tuple[Column, Column]:
     """(value, ok) for one measure: null, a number, or text holding a number."""
     k = _kind(v) if k is None else k
     s = F.try_variant_get(v, "$", "string")
-    from_text = F.regexp_replace(s, r"(?i)^\s*([+-]?)inf\s*$", "$1Infinity").try_cast("double")
+    from_text = s.try_cast("double")
     absent = v.isNull() | (k == "VOID")
     number = _is_number(k)
     text_ok = (k == "STRING") & s.rlike(DECIMAL_TEXT) & from_text.isNotNull()
@@ -319,14 +340,15 @@ def encode_messages(r: DataFrame, prefix: str = TOPIC_PREFIX) -> DataFrame:
 
     The payload is one JSON object with the meter id, an ISO timestamp in UTC
     with microseconds and no offset, and the five measures rounded to wire
-    precision (null stays null).
+    precision (null stays null, and NaN and infinities are bare words).
     """
     body = F.struct(
         F.col("meter_id").alias("meter_id"),
         F.date_format("timestamp", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").alias("timestamp"),
         *[F.round(F.col(m), MEASURE_DECIMALS[m]).alias(m) for m in MEASURES],
     )
+    quoted = f'"({"|".join(MEASURES)})":"(NaN|-?Infinity)"'
     return r.select(
         topic_for("meter_id", prefix).alias("topic"),
-        F.to_json(body, {"ignoreNullFields": "false"}).alias("payload"),
+        F.regexp_replace(F.to_json(body, {"ignoreNullFields": "false"}), quoted, '"$1":$2').alias("payload"),
     )

@@ -5,13 +5,12 @@ total_energy)`` partitioned by ``chunk_start``, the bucket floored to ten days
 (epoch seconds), with a ``_table`` metadata folder naming its width.
 
 A windowed refresh recomputes the buckets inside ``[start, end)`` from raw
-readings (a pruned scan of that range only) and rewrites just the partitions
-the window touches: each touched partition gets its stored rows outside the
-window plus the recomputed rows inside it. The new content is materialised in
-the checkpoint folder before the partitions are overwritten, so the job never
-overwrites files it is still reading. A touched partition left without rows is
-overwritten with an empty result. A repeated refresh over the same readings
-writes identical content.
+readings (a pruned scan of that range only). Each partition that the window
+touches gets its stored rows outside the window plus the recomputed rows inside
+it, and is rewritten only if that changes its rows. The new content stands in
+the shared work folder before partitions are overwritten, so the job never
+overwrites files it is still reading. A stored partition left without rows is
+overwritten with an empty result.
 """
 
 from __future__ import annotations
@@ -22,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gridlake.session import materialize
+from gridlake.session import stored_copy
 from gridlake.functions.time import as_utc, ceil_instant, chunk_start, epoch_seconds, floor_instant, parse_interval
 from gridlake.operators.rollups import POLICIES, rollup
 from gridlake.schema import ROLLUP, ROLLUP_COLUMNS
@@ -52,6 +51,12 @@ def write_rollup_table(df: DataFrame, path: str, width: str) -> None:
     _write_meta(df.sparkSession, path, "rollup:" + width, ROLLUP_CHUNK, ROLLUP)
 
 
+def _checksums(df: DataFrame) -> dict[int, tuple]:
+    """Row count and checksum of each partition's rows."""
+    total = F.sum(F.xxhash64(*ROLLUP_COLUMNS).cast("decimal(38,0)"))
+    return {r[0]: (r[1], r[2]) for r in df.groupBy("chunk_start").agg(F.count("*"), total).collect()}
+
+
 def _touched_chunks(start: datetime, end: datetime) -> list[int]:
     step = parse_interval(ROLLUP_CHUNK).timedelta()
     out, cur = [], floor_instant(start, ROLLUP_CHUNK)
@@ -103,20 +108,23 @@ def refresh_rollup(
         readings.filter((F.col("timestamp") >= F.lit(lo)) & (F.col("timestamp") < F.lit(hi))), width
     )
     stored = spark.read.schema(STORED_ROLLUP).option("basePath", path).parquet(path)
-    kept = stored.filter(
-        F.col("chunk_start").isin(chunks) & ~((F.col("bucket") >= F.lit(lo)) & (F.col("bucket") < F.lit(hi)))
-    ).select(*ROLLUP_COLUMNS)
-    content = materialize(_partitioned(kept.unionByName(fresh)))
-    present = {r[0] for r in content.select("chunk_start").distinct().collect()}
-    content.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("chunk_start").parquet(path)
+    stored = stored.filter(F.col("chunk_start").between(chunks[0], chunks[-1]))
+    kept = stored.filter(~((F.col("bucket") >= F.lit(lo)) & (F.col("bucket") < F.lit(hi)))).select(*ROLLUP_COLUMNS)
+    with stored_copy(_partitioned(kept.unionByName(fresh)), "rollup-refresh") as content:
+        before, after = _checksums(stored), _checksums(content)
+        changed = sorted(c for c in before.keys() | after.keys() if before.get(c) != after.get(c))
+        filled = [c for c in changed if c in after]
+        if filled:
+            rows = content.filter(F.col("chunk_start").isin(filled)).sortWithinPartitions("chunk_start", "meter_id", "bucket")
+            rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("chunk_start").parquet(path)
     empty = spark.createDataFrame([], ROLLUP)
-    for c in chunks:
-        if c not in present:
+    for c in changed:
+        if c not in after:
             empty.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
                 f"{path}/chunk_start={c}"
             )
     spark.catalog.refreshByPath(path)
-    return {"width": width, "start": lo, "end": hi, "chunks": chunks}
+    return {"width": width, "start": lo, "end": hi, "chunks": changed}
 
 
 def policy_tick(spark: SparkSession, readings: DataFrame, path: str, width: str, as_of=None) -> dict:

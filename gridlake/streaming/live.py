@@ -1,7 +1,7 @@
 """The live service: message ingest with rollup upkeep in one streaming query.
 
 Each micro-batch is validated and appended to the readings table (rejects to
-quarantine), then every rollup's refresh policy ticks against the raw table,
+quarantine), then the refresh policies that are due tick against the raw table,
 so the rollups follow the stream, late rows inside a policy window included.
 One query means one checkpoint: a restart resumes both steps together, and a
 replayed batch rewrites its own load folders and recomputes the same windows.
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from gridlake.streaming.ingest import ingest_stream
-from gridlake.streaming.rollups import tick_all
+from gridlake.streaming.rollups import scheduled_ticks, tick_all
 
 
 def start_live_service(
@@ -30,10 +30,12 @@ def start_live_service(
     available_now: bool = False,
     name: str = "live",
 ) -> StreamingQuery:
-    """Start ingest of ``messages`` into ``table`` with a policy tick of every
-    rollup (width to path) after each batch; ``clock`` gives the tick's
-    ``as_of`` (now by default)."""
+    """Start ingest of ``messages`` into ``table``, with a tick of the rollups'
+    policies (width to path) after each batch, as often as their schedules say;
+    ``clock`` gives the tick's ``as_of`` (now by default). With
+    ``available_now`` every batch ticks all policies."""
     spark = messages.sparkSession
+    due = scheduled_ticks(spark, table, rollups, clock)
     return ingest_stream(
         messages,
         table,
@@ -42,5 +44,5 @@ def start_live_service(
         name=name,
         available_now=available_now,
         processing_time=None if available_now else processing_time,
-        after=lambda _batch, _batch_id: tick_all(spark, table, rollups, clock()),
+        after=lambda _batch, _batch_id: tick_all(spark, table, rollups, clock()) if available_now else due(),
     )

@@ -127,6 +127,15 @@ def test_file_fails_as_a_whole(spark):
     assert rep["d.csv"] == ("failed", 0, 2, "field_count")
 
 
+def test_long_fields_load(spark):
+    # A made-up meter id of 100,000 characters with quotes and commas.
+    meter = 'ab",' * 25_000
+    quoted = meter.replace('"', '""')
+    lines = [("a.csv", 1, csvfiles.HEADER), ("a.csv", 2, f'"{quoted}",2024-01-01T00:00:00,1,,,,')]
+    good, _ = csvfiles.judge_files(spark.createDataFrame(lines, "file_name string, line_no long, line string"))
+    assert [(r["meter_id"], r["power"]) for r in good.collect()] == [(meter, 1.0)]
+
+
 def test_export_then_load_round_trip(spark, scratch_dir):
     r = spark.read.parquet(f"{data_dir('odd')}/energy_readings.parquet")
     out = os.path.join(scratch_dir, "export-roundtrip")

@@ -11,11 +11,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridlake.schema import MEASURES, MESSAGES
+from gridlake.session import configure
 from gridlake.sources import messages as M
 from tests.conftest import assert_same_rows, data_dir
 
 ISO = re.compile(M.ISO_DATETIME)
-NUM = re.compile(r"^\s*[+-]?((\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf|infinity))\s*$")
+NUM = re.compile(r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$")
 
 
 def _decode(payload: bytes):
@@ -156,10 +157,23 @@ CASES = [
     (b"", "invalid_json", None, None),
     (b'{"meter_id":"7\xff"}', None, "7", None),
     (b'{"meter_id":"7","power":NaN}', None, "7", float("nan")),
+    (b'{"meter_id":"7","power":"NaN"}', "bad_value", None, None),
+    (b'{"meter_id":"7","power":"Infinity"}', "bad_value", None, None),
+    (b'{"meter_id":"7","power":NaN,"x":{"y":[NaN,"}"]}} ', None, "7", float("nan")),
+    (b'{"meter_id":"7"}{"meter_id":"8"}', "invalid_json", None, None),
+    (b'{"meter_id":"7"},{"meter_id":"8"}', "invalid_json", None, None),
+    (b'{"meter_id":"7"} junk}', "invalid_json", None, None),
+    (b'{"meter_id":"7"}],[{}', "invalid_json", None, None),
+    (b'{"meter_id":"7"},0],[{}', "invalid_json", None, None),
+    (b'{"meter_id":12345678901234567890}', None, "12345678901234567890", None),
+    ('{"meter_id":"a\ufffdb"}'.encode(), None, "a\ufffdb", None),
+    ('{"meter_id":"a\ufffdb'.encode() + b'\xff"}', None, "a\ufffdb", None),
+    (b'{"meter_id":"7","power":{"a":1,"a":2}}', "bad_value", None, None),
 ]
 
 
 def test_payload_cases(spark):
+    configure(spark)
     arrival = datetime(2024, 1, 2, 3, 4, 5)
     df = spark.createDataFrame([("energy/meters/9", p, arrival) for p, *_ in CASES], MESSAGES)
     got = {bytes(r["payload"]): r for r in M.classify_messages(df).collect()}
