@@ -27,7 +27,7 @@ from gridlake.session import work_dir
 
 #: Most n-grams (8 bytes each) in one block of a cluster; two blocks meet in a task.
 BLOCK_NGRAMS = 2_000_000
-#: Most candidate documents (24 bytes each) that are sent to all executors; more are joined by a shuffle.
+#: Most candidate documents (about 50 bytes each) that are sent to all executors; more are joined by a shuffle.
 BROADCAST_ROWS = 500_000
 
 
@@ -186,25 +186,20 @@ def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> Data
     blocks = members.groupBy("cluster").agg(F.ceil(F.sum("size") / BLOCK_NGRAMS).cast("int").alias("blocks"), F.max("larger").alias("some"))
     # Clusters of smaller sets only meet once more, in the class of their own size.
     blocks = blocks.where("some").drop("some")
-    holders = described.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
+    holder = F.struct(F.col("doc_id").isNull().alias("last"), F.col("doc_id").alias("id"), "text_key")
+    holders = described.groupBy("set_key").agg(F.min(holder).alias("holder"))
     members.join(blocks, "cluster").groupBy("set_key").agg(F.collect_set(F.struct("cluster", "blocks")).alias("clusters")).join(holders, "set_key").select(
-        F.col("doc_id").alias("holder"), "set_key", "clusters"
+        "holder", "set_key", "clusters"
     ).write.parquet(f"{folder}/candidates")
     candidates = small(session.read.parquet(f"{folder}/candidates"), BROADCAST_ROWS)
 
-    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values, first, keys = _ordered(batch.column(0), n, levels)
-            rows = pa.RecordBatch.from_arrays([batch.column(1), batch.column(2), lists(pa.array(values), first)], ["set_key", "clusters", "ngrams"])
-            yield rows.filter(pa.array(keys == batch.column(1).to_numpy()))  # an id may have several texts
-
-    sets = documents.join(candidates, documents["doc_id"].eqNullSafe(F.col("holder"))).select("text", "set_key", "clusters")
-    sets = sets.mapInArrow(fetch, "set_key long, clusters array<struct<cluster: bigint, blocks: int>>, ngrams array<long>")
-    sets = sets.select("set_key", "ngrams", F.explode("clusters").alias("c")).select("set_key", "ngrams", "c.*")
+    # Texts travel, not their sets: hashes take several times the space of the words, as they don't compress.
+    same = documents["doc_id"].eqNullSafe(F.col("holder.id")) & (documents["text_key"] == F.col("holder.text_key"))
+    sets = documents.join(candidates, same).select("set_key", "text", F.explode("clusters").alias("c")).select("set_key", "text", "c.*")
     block = F.pmod(F.xxhash64("set_key", F.lit(1)), F.col("blocks")).cast("int")
     others = F.when(F.col("blocks") == 1, F.array(block)).otherwise(F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), block))
-    sets = sets.select("cluster", "set_key", "ngrams", block.alias("block"), F.explode(others).alias("other"))
-    sets = sets.select("cluster", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "set_key", "ngrams")
+    sets = sets.select("cluster", "set_key", "text", block.alias("block"), F.explode(others).alias("other"))
+    sets = sets.select("cluster", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "set_key", "text")
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def links(keys: list[int], own: list[np.ndarray]) -> Iterator[tuple[int, int]]:
@@ -218,7 +213,7 @@ def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> Data
         cell, keys, own = None, [], []
         for batch in batches:
             found = []
-            values, first = batch.column(4).values.to_numpy(), batch.column(4).offsets.to_numpy()
+            values, first, _ = _ordered(batch.column(4), n, levels)
             places = list(zip(*(batch.column(k).to_pylist() for k in range(3))))
             for i, (place, key) in enumerate(zip(places, batch.column(3).to_pylist())):
                 if place != cell:
@@ -233,7 +228,7 @@ def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> Data
     cells_ = sets.repartition("cluster", "i", "j").sortWithinPartitions("cluster", "i", "j")
     groups = components(cells_.mapInArrow(join, "a long, b long"))
 
-    named = holders.join(groups, holders["set_key"] == groups["node"], "left").select("set_key", "doc_id", F.coalesce("root", "set_key").alias("root"))
+    named = holders.join(groups, holders["set_key"] == groups["node"], "left").select("set_key", F.col("holder.id").alias("doc_id"), F.coalesce("root", "set_key").alias("root"))
     smallest = named.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     named = named.join(smallest, "root").select("set_key", "component_id", "root")
     empty = F.col("size") == 0
