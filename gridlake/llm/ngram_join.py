@@ -71,25 +71,41 @@ class SetTree:
         depth = np.array(depth)
         self.levels = [np.flatnonzero(depth == d) for d in range(depth.max() + 1)]
         self.total = self.sizes[self.order]
-        self.least, self.most = self.total.copy(), self.total.copy()
+        self.least, self.most, self.last = self.total.copy(), self.total.copy(), np.arange(len(ordered))
         for i in range(len(ordered) - 1, -1, -1):
             if parents[i] >= 0:
                 self.least[parents[i]] = min(self.least[parents[i]], self.least[i])
                 self.most[parents[i]] = max(self.most[parents[i]], self.most[i])
+                self.last[parents[i]] = max(self.last[parents[i]], self.last[i])
         self.own = self.total - self.shared
         self.starts = np.cumsum(self.own) - self.own
         self.flat = np.concatenate([s[k:] for s, k in zip(ordered, shared)])
+        # The rare ends of the paths, twice as long as what a set may lack in all: most unlike sets fail on them alone.
+        self.ends = np.minimum(self.total, 2 * (self.total + (-percent * self.total) // 100 + 1))
+        rare = np.concatenate([s[-k:] for s, k in zip(ordered, self.ends.tolist())])
+        by_value = np.argsort(rare, kind="stable")
+        self.rare, self.rare_in = rare[by_value], np.repeat(np.arange(len(ordered)), self.ends)[by_value]
+        self.marked, self.so_far = np.zeros(len(self.values), bool), np.zeros(len(self.flat), np.int64)
 
     def enough(self, overlap: np.ndarray, size: int, others: np.ndarray) -> np.ndarray:
         return (100 + self.percent) * overlap >= self.percent * (size + others)
 
+    def hopeful(self, own: np.ndarray) -> np.ndarray:
+        """The branches with a set whose rare end leaves room for enough overlap with the set ``own``."""
+        size, first = len(own), np.searchsorted(self.rare, own)
+        hits = np.searchsorted(self.rare, own, "right") - first
+        at = np.arange(hits.sum()) + np.repeat(first - (np.cumsum(hits) - hits), hits)
+        missing = self.ends - np.bincount(self.rare_in[at], minlength=len(self.ends))
+        some = np.concatenate([[0], np.cumsum(self.enough(np.minimum(self.total - missing, size), size, self.total))])
+        return some[self.last + 1] > some[:-1]
+
     def like(self, query: int) -> np.ndarray:
         """All sets that have enough in common with one of them, itself included."""
-        marked = np.zeros(len(self.values), bool)
+        marked, so_far = self.marked, self.so_far  # so_far: overlap within own parts, that element included
         marked[self.sets[query]] = True
         size = int(self.sizes[query])
+        hopeful = self.hopeful(self.sets[query])
         base, alive = np.zeros(len(self.order), np.int64), np.zeros(len(self.order), bool)
-        so_far = np.zeros(len(self.flat) + 1, np.int64)  # overlap within own parts, that element included
         found = []
         for level, nodes in enumerate(self.levels):
             overlap = np.zeros(len(nodes), np.int64)
@@ -98,7 +114,7 @@ class SetTree:
                 above = self.parents[nodes]
                 overlap = base[above] + so_far[self.starts[above] + self.shared[nodes] - self.shared[above] - 1]
             possible = overlap + np.minimum(self.most[nodes] - self.shared[nodes], size - overlap)
-            kept = self.enough(possible, size, self.least[nodes])
+            kept = hopeful[nodes] & self.enough(possible, size, self.least[nodes])
             nodes, overlap = nodes[kept], overlap[kept]
             if not len(nodes):
                 break
@@ -110,6 +126,7 @@ class SetTree:
             so_far[at] = running[1:] - np.repeat(running[ends - lengths], lengths)
             full = overlap + running[ends] - running[ends - lengths]
             found.append(nodes[self.enough(full, size, self.total[nodes])])
+        marked[self.sets[query]] = False
         return self.order[np.concatenate(found)] if found else np.zeros(0, np.int64)
 
 
