@@ -27,6 +27,7 @@ from gridlake.plans.rollup_jobs import seed_rollups
 from gridlake.schema import RUN_LOG
 from gridlake.session import configure, materialize, work_dir
 from gridlake.sources.rollup_tables import read_rollup
+from gridlake.sources.runlog import read_run_log, write_run_log
 from gridlake.sources.tables import compact_cold, read_readings, scan
 
 # Query id, description and plan of each baseline query over a readings DataFrame.
@@ -68,17 +69,21 @@ def run_queries(
         for run in range(1, runs + 1):
             df = make()
             ms = time_run(df)
-            ref = f"{log_dir}/plans/{config}/{qid}_run{run}"
+            ref = f"{log_dir}/plans/config={config}/query_id={qid}/run={run}"
             explains.append((config, qid, run, plan_text(df)))
             records.append((qid, desc, run, ms, ref, session_start, config))
-    spark.createDataFrame(explains, "config string, query_id string, run int, plan string").coalesce(1).write.mode(
-        "append"
-    ).json(f"{log_dir}/plans")
+    plan_rows = spark.createDataFrame(explains, "config string, query_id string, run int, plan string")
+    plan_rows.coalesce(1).write.mode("append").partitionBy("config", "query_id", "run").text(f"{log_dir}/plans")
     return records
 
 
-def _log(spark: SparkSession, records: list[tuple]) -> DataFrame:
-    return spark.createDataFrame(records, RUN_LOG)
+def _log(spark: SparkSession, records: list[tuple], log_dir: str) -> DataFrame:
+    """The run records, saved as one CSV log per configuration under ``log_dir`` and read back."""
+    runs = spark.createDataFrame(records, RUN_LOG)
+    paths = {config: f"{log_dir}/runs/{config}" for config in dict.fromkeys(r[-1] for r in records)}
+    for config, path in paths.items():
+        write_run_log(runs.filter(F.col("config") == F.lit(config)), path)
+    return read_run_log(spark, paths).select(*RUN_LOG.fieldNames())
 
 
 def baseline_benchmark_by_layout(spark: SparkSession, data_dir: str, runs: int = 3) -> DataFrame:
@@ -90,7 +95,7 @@ def baseline_benchmark_by_layout(spark: SparkSession, data_dir: str, runs: int =
     for name, path in paths.items():
         plans = [(qid, desc, lambda f=f, p=path: f(read_readings(spark, p))) for qid, desc, f in BASELINE]
         records += run_queries(spark, plans, LAYOUT_LABELS[name], base, runs)
-    return _log(spark, records)
+    return _log(spark, records, base)
 
 
 def raw_vs_rollup_benchmark(spark: SparkSession, data_dir: str, runs: int = 3) -> DataFrame:
@@ -119,7 +124,7 @@ def raw_vs_rollup_benchmark(spark: SparkSession, data_dir: str, runs: int = 3) -
                 lambda w=width, lb=lookback: rollup_profile(read_rollup(spark, rollups[w]), PROFILE_METER, lb, REPORT_AS_OF),
             )
         )
-    return _log(spark, run_queries(spark, plans, "rollups", base, runs))
+    return _log(spark, run_queries(spark, plans, "rollups", base, runs), base)
 
 
 def _since(lookback: str) -> datetime:
@@ -151,7 +156,7 @@ def compression_experiment(spark: SparkSession, data_dir: str, runs: int = 3) ->
     sizes = compression_report(before.unionByName(after)).withColumn(
         "layout", F.create_map(*[F.lit(x) for kv in LAYOUT_LABELS.items() for x in kv])[F.col("table_name")]
     )
-    timing = compression_timing_change(_log(spark, records))
+    timing = compression_timing_change(_log(spark, records, base))
     return timing.join(sizes.drop("table_name"), "layout", "left").orderBy("layout", "query_id")
 
 

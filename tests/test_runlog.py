@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from gridlake.plans.benchmarks import baseline_benchmark_by_layout
 from gridlake.sources.runlog import read_run_log, write_report, write_run_log
 from tests.conftest import assert_same_rows, data_dir
 
@@ -18,6 +19,13 @@ def test_run_logs_round_trip_with_labels(spark, scratch_dir):
     assert_same_rows(back.select(*runs.columns), runs)
 
 
+def test_benchmark_saves_its_log_and_plans(spark):
+    runs = baseline_benchmark_by_layout(spark, data_dir("sf0.001"), runs=1).collect()
+    assert {(r["config"], r["query_id"]) for r in runs} == {(c, q) for c in ("3-hour", "1-day", "1-week") for q in ("Q1", "Q2", "Q3", "Q4")}
+    assert len(runs) == 12 and all(r["execution_ms"] > 0 for r in runs)
+    assert "Physical Plan" in "\n".join(r[0] for r in spark.read.text(runs[0]["explain_file"]).collect())
+
+
 def test_write_report_keeps_text(spark, scratch_dir):
     # Made-up report rows with a leading blank and a comma.
     df = spark.createDataFrame([(" a", 1), ("b,c", None)], "name string, n int")
