@@ -85,6 +85,25 @@ def test_later_repeats_of_a_passage_go(spark):
     assert kept == {1: texts[0][1], 2: texts[1][1].replace(passage + "\n", ""), 3: texts[2][1], 4: None, 5: ""}
 
 
+def test_repeats_equal_those_of_a_plain_search(spark):
+    shared, periodic = prose(60, 130).split(), prose(61, 7).split()
+    texts = odd_texts() + [(100 + i, prose(200 + i, 20 + i) + ' "' + " ".join(shared[3 * i : 3 * i + 46 + i]) + ". " + prose(300 + i, 30)) for i in range(20)]
+    texts += [(130, " ".join(periodic * 20)), (131, " ".join(shared + periodic * 9)), (131, " ".join(shared + periodic * 9))]
+    seen, expected = {}, {}
+    for doc_id, text in sorted({t for t in texts if t[0] is not None and t[1] is not None}):
+        own = words(text)
+        gone = set()
+        for i in range(len(own) - 49):
+            if seen.setdefault(tuple(own[i : i + 50]), (doc_id, i)) != (doc_id, i):
+                gone.update(range(i, i + 50))
+        expected[doc_id, text] = [w for i, w in enumerate(own) if i not in gone]
+    assert len(expected[110, dict(texts)[110]]) < len(words(dict(texts)[110]))
+    rows = repeats.without_repeats(table(spark, [t for t in texts if t[0] is not None])).collect()
+    assert len(rows) == sum(t[0] is not None for t in texts)
+    for r in rows:
+        assert r["text"] is None and r["kept_text"] is None or words(r["kept_text"]) == expected[r["doc_id"], r["text"]]
+
+
 def test_toxic_words_are_learnt(spark):
     texts = [(i, prose(i, 60) + (" vileword" if i % 5 == 0 else "")) for i in range(300)] + [(900, None), (901, "")]
     labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(200)], "doc_id long, toxic int")
