@@ -15,7 +15,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from gridlake.llm.frequencies import cells, document_frequencies
 from gridlake.llm.words import distinct_per_text, mix, sums_by_text, words_of
 
 #: Share of the greatest possible inverse document frequency between which terms count.
@@ -24,6 +23,8 @@ IDF_BAND = (0.1, 0.95)
 SUBSETS = 48
 #: Texts that are hashed at once.
 SLICE = 500
+#: Terms of documents that are held before they are counted.
+COUNTED_TERMS = 2_000_000
 
 
 def terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -32,26 +33,43 @@ def terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def terms_in_band(documents: DataFrame, band: tuple[float, float] = IDF_BAND) -> np.ndarray:
-    """Which cells of terms have an inverse document frequency inside ``band``, over all ``documents`` (text)."""
-    counts = document_frequencies(documents.select("text"), lambda texts: terms(texts)[0])
+    """The sorted hashes of the terms with an inverse document frequency inside ``band``, over all ``documents`` (text).
+
+    Every term is counted on its own, so the band means the same in a corpus of any size.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[np.ndarray] = []
+        for batch in batches:
+            held.append(terms(batch.column(0))[0])
+            if sum(map(len, held)) >= COUNTED_TERMS:
+                yield counted(held)
+                held = []
+        if held:
+            yield counted(held)
+
+    def counted(held: list[np.ndarray]) -> pa.RecordBatch:
+        values, n = np.unique(np.concatenate(held), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(n.astype(np.int64))], ["term", "n"])
+
     n = max(1, documents.count())
-    share = np.log(n / np.clip(counts, 1, n)) / np.log(max(2, n))
-    return (share >= band[0]) & (share <= band[1])
+    counts = documents.select("text").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
+    share = F.log(F.lit(float(n)) / F.col("n")) / float(np.log(max(2, n)))
+    return np.sort(counts.where(share.between(*band)).select("term").toArrow()["term"].to_numpy().view(np.uint64))
 
 
 def fingerprint(text: Column, in_band: np.ndarray, subsets: int = SUBSETS) -> Column:
     """The fingerprint of each whole text: for each subset 8 hex digits, zeros if no term belongs to it.
 
     Equal texts have equal fingerprints. Null and empty texts, and texts without
-    a term in the band, have zeros only.
+    a term in the band, have zeros only. ``in_band`` are sorted hashes of terms.
     """
-    packed = np.packbits(in_band)
     masks = np.repeat(np.array([7, 31, 127, 511], np.uint64), subsets // 4)
     seeds = mix(np.arange(1, subsets + 1, dtype=np.uint64))
 
     def hashes(texts: pa.Array) -> pa.Array:
         values, first = terms(texts)
-        kept = np.unpackbits(packed)[cells(values)] == 1
+        kept = in_band.take(np.searchsorted(in_band, values), mode="clip") == values if len(in_band) else np.zeros(len(values), bool)
         first = np.concatenate([[0], np.cumsum(kept)])[first]
         values = values[kept]
         out = np.zeros((len(first) - 1, subsets), np.uint32)

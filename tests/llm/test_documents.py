@@ -138,6 +138,12 @@ def test_fingerprints_and_next_documents(spark):
     assert all(r["near"] == 1 for r in rows if r["doc_id"] % 2 == 0)
 
 
+def test_rare_terms_stay_rare_among_a_million(spark):
+    documents = spark.range(200).selectExpr("id AS doc_id", "concat_ws(' ', transform(sequence(id * 6000, id * 6000 + 5999), x -> concat('w', x))) AS text")
+    found = documents.select(fingerprints.fingerprint(F.col("text"), fingerprints.terms_in_band(documents)).alias("f"))
+    assert found.where(F.col("f").rlike("[^0]")).count() == 0
+
+
 def test_no_documents(spark):
     none = table(spark, [])
     assert language.learn_dictionaries(none) == {} and repeats.without_repeats(none).count() == 0
