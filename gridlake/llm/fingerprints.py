@@ -117,8 +117,15 @@ def with_next(documents: DataFrame, partitions: int | None = None) -> DataFrame:
     documents = documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 62))).alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"), "fingerprint")
     n = partitions or int(session.conf.get("spark.sql.shuffle.partitions"))
     found = documents.approxQuantile("doc_id", [i / n for i in range(n)], 0.2 / n) if n > 1 else []
-    least = documents.agg(F.min("doc_id")).first()[0]
-    starts = np.array(sorted({least or 0, *map(int, found)}), np.int64)
+    # Quantiles are rounded to doubles; each range starts at the smallest id that is really in it.
+    cuts = np.array(sorted({min(int(x), (1 << 63) - 1) for x in found}), np.int64)
+
+    @F.arrow_udf("int")
+    def rough(ids: pa.Array) -> pa.Array:
+        return pa.array(np.searchsorted(cuts, ids.to_numpy(zero_copy_only=False), "right"), pa.int32())
+
+    least = documents.select("doc_id", rough("doc_id").alias("range")).groupBy("range").agg(F.min("doc_id").alias("start")).collect()
+    starts = np.array(sorted(r["start"] for r in least) or [0], np.int64)
 
     @F.arrow_udf("array<int>")
     def ranges(ids: pa.Array) -> pa.Array:

@@ -138,6 +138,12 @@ def test_fingerprints_and_next_documents(spark):
     assert all(r["near"] == 1 for r in rows if r["doc_id"] % 2 == 0)
 
 
+def test_next_documents_of_large_ids(spark):
+    ids = sorted([(1 << 63) - 1, *((1 << 53) + 1 + i * 0x1E3779B97F4A7C for i in range(200))])
+    rows = fingerprints.with_next(table(spark, [(i, str(i)) for i in ids]).withColumn("fingerprint", F.lit("")), partitions=5).collect()
+    assert sorted((r["doc_id"], r["next_text"]) for r in rows) == [(a, str(b)) for a, b in zip(ids, ids[1:] + ids[:1])]
+
+
 def test_rare_terms_stay_rare_among_a_million(spark):
     documents = spark.range(200).selectExpr("id AS doc_id", "concat_ws(' ', transform(sequence(id * 6000, id * 6000 + 5999), x -> concat('w', x))) AS text")
     found = documents.select(fingerprints.fingerprint(F.col("text"), fingerprints.terms_in_band(documents)).alias("f"))
