@@ -52,10 +52,22 @@ def terms_in_band(documents: DataFrame, band: tuple[float, float] = IDF_BAND) ->
         values, n = np.unique(np.concatenate(held), return_counts=True)
         return pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(n.astype(np.int64))], ["term", "n"])
 
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.column(0).to_numpy().tobytes()], pa.binary())], ["terms"])
+
     n = max(1, documents.count())
-    counts = documents.select("text").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
-    share = F.log(F.lit(float(n)) / F.col("n")) / float(np.log(max(2, n)))
-    return np.sort(counts.where(share.between(*band)).select("term").toArrow()["term"].to_numpy().view(np.uint64))
+    # The counts are not needed again, so their shuffle leaves the disks at once.
+    conf, cleanup = documents.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(cleanup)
+    conf.set(cleanup, "true")
+    try:
+        counts = documents.select("text").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
+        share = F.log(F.lit(float(n)) / F.col("n")) / float(np.log(max(2, n)))
+        found = counts.where(share.between(*band)).select("term").mapInArrow(packed, "terms binary").collect()
+    finally:
+        conf.set(cleanup, before)
+    return np.sort(np.frombuffer(b"".join(r["terms"] for r in found), np.uint64))
 
 
 def fingerprint(text: Column, in_band: np.ndarray, subsets: int = SUBSETS) -> Column:
