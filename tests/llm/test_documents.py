@@ -6,6 +6,7 @@ import random
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from gridlake.llm import contamination, conversations, fingerprints, language, licenses, packing, personal, repeats, toxicity
 from gridlake.llm.tagger import Tagger
@@ -49,8 +50,9 @@ def test_contamination_equals_a_plain_search(spark, monkeypatch, pass_words):
 def test_packing_keeps_every_token_once(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     texts = [(1000 + i, t) for i, (_, t) in enumerate(odd_texts())]
+    texts += [(1100, "a <|endoftext|> marker<|endoftext|>\n<|endoftext|> in a text"), (1101, "much space" + " " * 400_000 + "\n" * 50_000 + "end")]
     rows = packing.pack(table(spark, texts), path).collect()
-    tokenizer = packing.TokenCache(path).tokenizer
+    tokenizer = Tokenizer.from_file(path)
     for doc_id, text in texts:
         pieces = sorted((r for r in rows if r["doc_id"] == doc_id), key=lambda r: r["start"])
         ids = np.frombuffer(b"".join(r["ids"] for r in pieces), "<u4").tolist()
