@@ -16,9 +16,10 @@ def components(links: DataFrame) -> DataFrame:
     don't multiply, and nodes with very many links only take part in
     aggregations and joins. Links from a node to itself are kept as such.
     """
-    pairs = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("b IS NOT NULL")
+    # Stored before anything is derived from them: finding the links can be a long search.
+    pairs = materialize(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("b IS NOT NULL").distinct())
     loops = pairs.where("a = b").select(F.col("a").alias("node"), F.col("a").alias("root"))
-    pairs = materialize(pairs.where("a > b").distinct())
+    pairs = pairs.where("a > b")
     state = None
     while True:
         both = pairs.union(pairs.select("b", "a"))
