@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from gridlake.llm import contamination, conversations, fingerprints, language, licenses, ngram_join, packing, personal, repeats, toxicity
+from gridlake.llm import contamination, conversations, credentials, fingerprints, language, licenses, ngram_join, packing, personal, ranking, repeats, toxicity
 from gridlake.llm.joins import short_batches
 
 
@@ -160,3 +160,23 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(ordered(F.col("found.rules")), ","), 256).alias("base_sha256"),
         F.array_join(ordered(F.concat("found.rules", "found.added")), ",").alias("spans"),
     )
+
+
+def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passwords, keys and tokens in every document: counts by kind of the general rules' finds, and all spans with those of services' own formats."""
+    found = _table(spark, data_dir, "documents").select("doc_id", credentials.secrets(F.col("text")).alias("found"))
+    kinds = [rule.kind for rule in credentials.BASE]
+    base = F.filter("found", lambda s: s["kind"].isin(kinds))
+    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id",
+        *[count(kind) for kind in kinds],
+        F.sha2(joined(base), 256).alias("base_sha256"),
+        joined(F.col("found")).alias("spans"),
+    )
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that share the most telling words with each benchmark item."""
+    return ranking.best_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
