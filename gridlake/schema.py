@@ -30,11 +30,7 @@ MESSAGES = T.StructType(
 # Keys a payload may carry. Values are parsed as VARIANT so that the JSON type
 # of each value stays visible (a string "0" is a meter id, a number 0 is not).
 PAYLOAD_KEYS = ["meter_id", "id", "meter", "timestamp", "time"] + MEASURES
-CORRUPT_COLUMN = "_corrupt_payload"
-PAYLOAD = T.StructType(
-    [T.StructField(k, T.VariantType(), True) for k in PAYLOAD_KEYS]
-    + [T.StructField(CORRUPT_COLUMN, T.StringType(), True)]
-)
+PAYLOAD = T.StructType([T.StructField(k, T.VariantType(), True) for k in PAYLOAD_KEYS])
 
 # Bulk CSV: seven positional text fields, typed after validation.
 CSV_FIELDS = ["meter_id", "timestamp"] + MEASURES

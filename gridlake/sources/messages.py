@@ -8,8 +8,9 @@ payload. Decoding runs entirely in JVM expressions:
    ``VARIANT`` values, so each value keeps its JSON type (string ``"0"`` is a
    meter id, number ``0`` is not), a repeated key keeps its last value and a
    bare ``NaN`` is a number; unknown keys are skipped;
-3. the text must be exactly one object: the parser must not flag it corrupt and
-   nothing may follow the object (the parser itself would ignore what follows).
+3. the text must be exactly one object. The parser would ignore what follows an
+   object, so the text is parsed as the first element of an array whose second
+   and last element is a mark: text after the object moves or removes the mark.
 
 Meter id and timestamp follow truthiness rules: a value counts when it is not
 null, false, zero, an empty string, an empty list or an empty object.
@@ -17,27 +18,24 @@ null, false, zero, an empty string, an empty list or an empty object.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gridlake.functions.text import TOPIC_PREFIX, topic_for
 from gridlake.sources.files import stream_location
-from gridlake.schema import CORRUPT_COLUMN, MEASURE_DECIMALS, MEASURES, MESSAGES, PAYLOAD, PAYLOAD_KEYS
-
-JSON_OPTIONS = {
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": CORRUPT_COLUMN,
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "true",
-}
-# Texts whose only closing brace is at the end: nothing can follow their object.
-_ONE_BRACE = r"^[ \t\r\n]*+\{[^}]*+\}[ \t\r\n]*+$"
-_BARE_NON_NUMBER = r"(?<=[:\[,\s])[+-]?(NaN|Infinity|INF)(?=[\s,\]}])"
+from gridlake.schema import MEASURE_DECIMALS, MEASURES, MESSAGES, PAYLOAD, PAYLOAD_KEYS
+
+JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
+_MARK = "_end_of_payload"
+_QUOTED_WORD = '^"(NaN|[+-]?Infinity|[+-]?INF)"$'
 # ISO-8601 date-time: 'T' or a space between date and time, optional seconds,
 # fraction and offset ('Z', '+hh', '+hh:mm' or '+hhmm').
 ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|z|[+-]\d{2}(:?\d{2})?)?$"
-# A decimal number as text, surrounding blanks allowed.
-DECIMAL_TEXT = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
+# A number as text, surrounding blanks allowed: decimal, or the word for a value that isn't a number.
+NUMBER_TEXT = r"^\s*([+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?|(?i:nan|-?infinity))\s*$"
 
 
 def read_messages(spark: SparkSession, path: str, stream: bool = False, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -48,7 +46,9 @@ def read_messages(spark: SparkSession, path: str, stream: bool = False, max_file
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         reader, location = stream_location(spark, reader, path)
         return reader.parquet(location)
-    return spark.read.schema(MESSAGES).parquet(path)
+    messages, cores = spark.read.schema(MESSAGES).parquet(path), spark.sparkContext.defaultParallelism
+    # Decoding is heavy for its input: a small file is spread over all cores.
+    return messages if messages.rdd.getNumPartitions() >= cores else messages.repartition(cores)
 
 
 def read_kafka_messages(
@@ -99,27 +99,32 @@ def payload_text(payload: Column) -> Column:
     return F.when(F.is_valid_utf8(text), text).otherwise(F.replace(F.make_valid_utf8(kept), mark, F.lit("")))
 
 
-def _nothing_follows(text: Column) -> Column:
-    """Whether a text that begins with an object ends with it.
+def _parsed(payload: Column, mark: str, as_text: list[str]) -> Column:
+    """The payload's known fields, then the mark, as the elements of an array."""
+    fields = [T.StructField(f.name, T.StringType()) if f.name in as_text else f for f in PAYLOAD.fields]
+    parts = T.ArrayType(T.StructType([*fields, T.StructField(_MARK, T.StringType())]))
+    return F.from_json(F.concat(F.lit("["), payload_text(payload), F.lit(f',{{"{_MARK}":"{mark}"}}]')), parts, JSON_OPTIONS)
+
+
+def _decoded(messages: DataFrame, as_text: list[str] = []) -> DataFrame:
+    """Messages with ``_p``, the payload's known fields, and ``_is_object``, whether it is one JSON object.
 
-    As an array's only element, the object may be followed by a closing bracket
-    at most; a further element after it then goes missing.
+    Fields named in ``as_text`` are text (a string's content, else the value's JSON), which is faster than VARIANT.
     """
-    plain = F.regexp_replace(text, _BARE_NON_NUMBER, "0")
-    alone = F.json_array_length(F.concat(F.lit("["), plain, F.lit("]"))) == 1
-    joined = F.json_array_length(F.concat(F.lit("["), plain, F.lit(",0]"))) == 2
-    return text.rlike(_ONE_BRACE) | (text.rlike(r"^[ \t\r\n]*+\{") & F.coalesce(alone & joined, F.lit(False)))
+    mark = uuid.uuid4().hex
+    parsed = messages.withColumn("_parts", _parsed(F.col("payload"), mark, as_text))
+    first, last = F.get("_parts", F.lit(0)), F.get("_parts", F.lit(1))
+    one = (F.size("_parts") == 2) & first.isNotNull() & (last[_MARK] == mark)
+    return parsed.withColumn("_p", first).withColumn("_is_object", F.coalesce(one, F.lit(False)))
 
 
-def _decoded(messages: DataFrame) -> DataFrame:
-    text = payload_text(F.col("payload"))
-    return messages.withColumn("_text", text).withColumn("_p", F.from_json(F.col("_text"), PAYLOAD, JSON_OPTIONS)).withColumn(
-        "_is_object",
-        F.coalesce(
-            F.col("_p").isNotNull() & F.col(f"_p.{CORRUPT_COLUMN}").isNull() & _nothing_follows(F.col("_text")),
-            F.lit(False),
-        ),
-    )
+def _computed_once(rows: DataFrame) -> DataFrame:
+    """The same rows, behind a generator of one row each.
+
+    Catalyst can't push a later filter below a generator, so what the columns
+    are computed from is computed once, not again inside the filter.
+    """
+    return rows.select(F.inline(F.array(F.struct(*[F.col(c) for c in rows.columns]))))
 
 
 def _kind(v: Column) -> Column:
@@ -236,8 +241,8 @@ def _time_from_arrival(p: str = "_p", kinds: bool = False) -> Column:
 def resolve_meter_id(messages: DataFrame) -> DataFrame:
     """Meter id of each message that is one JSON object: the first truthy of
     ``meter_id``, ``id`` and ``meter``, as text; null when none is truthy."""
-    d = _decoded(messages).filter(F.col("_is_object"))
-    return d.select("topic", "payload", "received_at", _meter_id().alias("meter_id"))
+    d = _decoded(messages).select("topic", "payload", "received_at", _meter_id().alias("meter_id"), "_is_object")
+    return _computed_once(d).filter("_is_object").drop("_is_object")
 
 
 def resolve_timestamp(messages: DataFrame) -> DataFrame:
@@ -248,49 +253,43 @@ def resolve_timestamp(messages: DataFrame) -> DataFrame:
     'T' or a space, converted to UTC when it carries an offset and taken as UTC
     otherwise; empty text, numbers and other text give null.
     """
-    d = _decoded(messages).filter(F.col("_is_object"))
     arrival = _time_from_arrival()
-    return d.select(
+    d = _decoded(messages).select(
         "topic",
         "payload",
         "received_at",
         F.when(arrival, F.col("received_at")).otherwise(_parse_time(*_chosen_time())).alias("timestamp"),
         arrival.alias("from_arrival"),
+        "_is_object",
     )
+    return _computed_once(d).filter("_is_object").drop("_is_object")
 
 
-def _measure(v: Column, k: Column | None = None) -> tuple[Column, Column]:
-    """(value, ok) for one measure: null, a number, or text holding a number."""
-    k = _kind(v) if k is None else k
-    s = F.try_variant_get(v, "$", "string")
-    from_text = s.try_cast("double")
-    absent = v.isNull() | (k == "VOID")
-    number = _is_number(k)
-    text_ok = (k == "STRING") & s.rlike(DECIMAL_TEXT) & from_text.isNotNull()
-    value = F.when(number, F.try_variant_get(v, "$", "double")).when(text_ok, from_text)
-    ok = F.coalesce(absent | (number & F.try_variant_get(v, "$", "double").isNotNull()) | text_ok, F.lit(False))
-    return value, ok
+def _measure(text: Column, key: str) -> tuple[Column, Column]:
+    """(value, ok) for one measure: absent or null, a number, or text holding a number.
+
+    A bare NaN or infinity arrives in quotes, as would a string that has quotes
+    of its own; only then is the payload parsed again to tell them apart.
+    """
+    bare = F.when(text.rlike(_QUOTED_WORD), F.coalesce(_is_number(_kind(F.get(_parsed(F.col("payload"), "", []), F.lit(0))[key])), F.lit(False)))
+    number = text.rlike(NUMBER_TEXT) | F.coalesce(bare, F.lit(False))
+    return F.when(number, F.btrim(text, F.lit('" ')).try_cast("double")), text.isNull() | number
 
 
 def classify_messages(messages: DataFrame) -> DataFrame:
     """Every message with its resolved reading and a ``reason``: null when the
     message is accepted, else 'invalid_json', 'missing_meter_id' or 'bad_value'
     (the first that applies). One pass; the topic is not consulted.
-
-    The result is computed in an ordinary (code-generated) projection and then
-    passed through a one-row ``inline`` generator of plain column references
-    before any later filter on ``reason``: Catalyst cannot push a filter below
-    a generator, so the parse runs once per message instead of being inlined
-    into the filter condition.
     """
-    d = _decoded(messages)
+    d = _decoded(messages, as_text=MEASURES)
+    typed = [k for k in PAYLOAD_KEYS if k not in MEASURES]
     staged = d.select(
         "topic",
         "payload",
         "received_at",
         "_is_object",
         *[F.col(f"_p.{k}").alias(f"v_{k}") for k in PAYLOAD_KEYS],
-        *[_kind(F.col(f"_p.{k}")).alias(f"k_{k}") for k in PAYLOAD_KEYS],
+        *[_kind(F.col(f"_p.{k}")).alias(f"k_{k}") for k in typed],
     )
     meter = _meter_id(kinds=True)
     arrival = _time_from_arrival(kinds=True)
@@ -298,7 +297,7 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     fields = [F.col("topic"), F.col("payload"), F.col("received_at"), meter.alias("meter_id"), ts.alias("timestamp")]
     oks = []
     for m in MEASURES:
-        value, ok = _measure(*_field(m, kinds=True))
+        value, ok = _measure(F.col(f"v_{m}"), m)
         fields.append(value.alias(m))
         oks.append(ok)
     all_ok = oks[0]
@@ -309,8 +308,7 @@ def classify_messages(messages: DataFrame) -> DataFrame:
         .when(meter.isNull(), "missing_meter_id")
         .when(ts.isNull() | ~all_ok, "bad_value")
     )
-    computed = staged.select(*fields, reason.alias("reason"))
-    return computed.select(F.inline(F.array(F.struct(*[F.col(c) for c in computed.columns]))))
+    return _computed_once(staged.select(*fields, reason.alias("reason")))
 
 
 def accepted(classified: DataFrame) -> DataFrame:

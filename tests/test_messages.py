@@ -16,7 +16,7 @@ from gridlake.sources import messages as M
 from tests.conftest import assert_same_rows, data_dir
 
 ISO = re.compile(M.ISO_DATETIME)
-NUM = re.compile(r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$")
+NUM = re.compile(r"^\s*([+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?|(?i:nan|-?infinity))\s*$")
 
 
 def _decode(payload: bytes):
@@ -87,9 +87,11 @@ def python_classify(rows):
     return out
 
 
-@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+@pytest.fixture(scope="module", params=["sf0.01/meter_messages", "odd/meter_messages", "sf0.01/relay_messages", "odd/relay_messages"])
 def msgs(request, spark):
-    df = M.read_messages(spark, f"{data_dir(request.param)}/meter_messages.parquet")
+    folder, table = request.param.split("/")
+    configure(spark)
+    df = M.read_messages(spark, f"{data_dir(folder)}/{table}.parquet")
     return df, [tuple(r) for r in df.collect()]
 
 
@@ -157,8 +159,14 @@ CASES = [
     (b"", "invalid_json", None, None),
     (b'{"meter_id":"7\xff"}', None, "7", None),
     (b'{"meter_id":"7","power":NaN}', None, "7", float("nan")),
-    (b'{"meter_id":"7","power":"NaN"}', "bad_value", None, None),
-    (b'{"meter_id":"7","power":"Infinity"}', "bad_value", None, None),
+    (b'{"meter_id":"7","power":"nAN"}', None, "7", float("nan")),
+    (b'{"meter_id":"7","power":"Infinity"}', None, "7", float("inf")),
+    (b'{"meter_id":"7","power":"-INFINITY"}', None, "7", float("-inf")),
+    (b'{"meter_id":"7","power":-Infinity}', None, "7", float("-inf")),
+    (b'{"meter_id":"7","power":"infinite"}', "bad_value", None, None),
+    (b'{"meter_id":"7","power":"\\"NaN\\""}', "bad_value", None, None),
+    (b'{"meter_id":"7","power":"null"}', "bad_value", None, None),
+    (b'{"meter_id":"7","power":null}', None, "7", None),
     (b'{"meter_id":"7","power":NaN,"x":{"y":[NaN,"}"]}} ', None, "7", float("nan")),
     (b'{"meter_id":"7"}{"meter_id":"8"}', "invalid_json", None, None),
     (b'{"meter_id":"7"},{"meter_id":"8"}', "invalid_json", None, None),
