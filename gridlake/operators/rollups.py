@@ -15,10 +15,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridlake.functions.time import ceil_instant, floor_instant, parse_interval, time_bucket
+from gridlake.functions.time import ceil_instant, floor_instant, floor_ts, parse_interval, time_bucket
 from gridlake.operators.consumption import AS_OF_SQL, BUCKET_1D_SQL, BUCKET_1H_SQL, BUCKET_15M_SQL
 from gridlake.operators.filters import for_meter, resolve_as_of, since
 
@@ -119,6 +119,24 @@ class RefreshPolicy:
         hi = floor_instant(parse_interval(self.end_offset).before(clock), self.width)
         return lo, max(lo, hi)
 
+    def last_tick(self, bucket: Column, as_of: datetime | str | None = None) -> Column:
+        """The last tick up to ``as_of`` that recomputes a bucket; null if none does.
+
+        Ticks fall on the multiples of the schedule interval since the epoch.
+        """
+        start, end, width = (F.expr(f"INTERVAL {x}") for x in (self.start_offset, self.end_offset, self.width))
+        tick = floor_ts(F.least(bucket + start, F.lit(resolve_as_of(as_of))), self.schedule_interval)
+        return F.when(tick >= bucket + width + end, tick)
+
+
+def known_readings(r: DataFrame, policy: RefreshPolicy, as_of: datetime | str | None = None) -> DataFrame:
+    """Readings (with ``received_at``) that had arrived by the last tick that recomputes their bucket.
+
+    Rollups of these are what a service that ran on schedule would hold at
+    ``as_of``, in whatever portions the readings came.
+    """
+    return r.filter(F.col("received_at") <= policy.last_tick(floor_ts("timestamp", policy.width), as_of))
+
 
 # The three policies: rollup width, start offset, end offset, schedule interval.
 POLICIES = {

@@ -4,17 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridlake.plans import REPORT_AS_OF, table_path
-from gridlake.plans.rollup_jobs import seed_rollups
-from gridlake.schema import READINGS
+from gridlake.plans import REPORT_AS_OF, read_source, table_path
+from gridlake.plans.ingest import load_csv_into, seed_readings_table
+from gridlake.plans.rollup_jobs import STORED_ROLLUPS, seed_rollups
+from gridlake.schema import READINGS, ROLLUP
 from gridlake.session import configure, work_dir
 from gridlake.sources.files import stream_location
 from gridlake.sources.messages import read_messages
-from gridlake.sources.rollup_tables import open_rollup_tables
+from gridlake.sources.rollup_tables import open_rollup_tables, write_rollup_table
+from gridlake.sources.runlog import write_report
 from gridlake.sources.tables import create_table, read_table
-from gridlake.streaming.ingest import ingest_stream
+from gridlake.streaming.ingest import ingest_stream, read_quarantine
 from gridlake.streaming.live import start_live_service
 from gridlake.streaming.rollups import maintain_rollups
+from gridlake.streaming.scheduled import start_scheduled_service
 
 
 def ingest_message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,3 +60,50 @@ def live_ingest_and_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
     return open_rollup_tables(spark, rollups)
 
 
+def _all_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages of meters and of relays as one stream."""
+    meters, relays = (read_messages(spark, table_path(data_dir, t), stream=True) for t in ("meter_messages", "relay_messages"))
+    return meters.union(relays)
+
+
+def ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream all messages through ingest and return those that it rejected, with the reason and the load that brought them."""
+    configure(spark)
+    base = work_dir(spark, "quarantine")
+    create_table(spark, f"{base}/energy_readings")
+    ingest_stream(_all_messages(spark, data_dir), f"{base}/energy_readings", f"{base}/quarantine", f"{base}/_checkpoint", available_now=True).awaitTermination()
+    return read_quarantine(spark, f"{base}/quarantine")
+
+
+def scheduled_rollup_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream all messages into readings and into rollups, each refreshed on its own schedule up to the report clock."""
+    configure(spark)
+    base = work_dir(spark, "scheduled")
+    create_table(spark, f"{base}/energy_readings")
+    rollups = {width: f"{base}/{table}" for width, table in STORED_ROLLUPS.items()}
+    for width, path in rollups.items():
+        write_rollup_table(spark.createDataFrame([], ROLLUP), path, width)
+    start_scheduled_service(
+        _all_messages(spark, data_dir),
+        f"{base}/energy_readings",
+        f"{base}/quarantine",
+        f"{base}/arrivals",
+        rollups,
+        f"{base}/_checkpoint",
+        clock=lambda: REPORT_AS_OF,
+        available_now=True,
+    ).awaitTermination()
+    return open_rollup_tables(spark, rollups)
+
+
+def backfill_during_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load CSV files into the readings table while the message ingest writes to it."""
+    configure(spark)
+    base = work_dir(spark, "both-loads")
+    table = seed_readings_table(spark, data_dir, f"{base}/energy_readings")
+    stream = read_messages(spark, table_path(data_dir, "meter_messages"), stream=True)
+    ingest = ingest_stream(stream, table, f"{base}/quarantine", f"{base}/_checkpoint", available_now=True)
+    _, report = load_csv_into(spark, read_source(spark, data_dir, "csv_lines"), table)
+    write_report(report, f"{base}/file_report")
+    ingest.awaitTermination()
+    return read_table(spark, table)

@@ -1,7 +1,9 @@
-"""File-system helpers (metadata only, never deletion)."""
+"""File-system helpers (metadata and small records only, never deletion)."""
 
 from __future__ import annotations
 
+from threading import Lock
+
 from pyspark.sql import DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
@@ -42,6 +44,35 @@ def read_small_text(spark: SparkSession, folder: str) -> list[str]:
     return out
 
 
+def write_small_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
+    """Write a record of a few kilobytes as ``folder/name``. Readers see it whole or not at all."""
+    jvm = spark.sparkContext._jvm
+    draft, final = (jvm.org.apache.hadoop.fs.Path(f"{folder}/{n}") for n in ("." + name, name))
+    fs = final.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    stream = fs.create(draft, True)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+    if not fs.rename(draft, final):
+        raise OSError(f"could not write {folder}/{name}")
+
+
+_CLAIMS = Lock()
+
+
+def claim(spark: SparkSession, path: str) -> bool:
+    """Create an empty file at ``path``; False if somebody else has. Of several claims at once, one succeeds.
+
+    Between clusters this takes a file system that creates files atomically,
+    as HDFS does; within one Spark application a lock makes sure of it.
+    """
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    with _CLAIMS:
+        return fs.createNewFile(target)
+
+
 def stream_location(spark: SparkSession, reader: DataStreamReader | DataFrameReader, path: str) -> tuple:
     """File streams watch folders: a single file is watched as its folder with a name filter."""
     if is_file(spark, path):

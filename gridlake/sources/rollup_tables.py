@@ -10,11 +10,12 @@ touches gets its stored rows outside the window plus the recomputed rows inside
 it, and is rewritten only if that changes its rows. The new content stands in
 the shared work folder before partitions are overwritten, so the job never
 overwrites files it is still reading. A stored partition left without rows is
-overwritten with an empty result.
+overwritten with nothing, so that no file of it stays.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,12 +23,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridlake.session import stored_copy
-from gridlake.functions.time import as_utc, ceil_instant, chunk_start, epoch_seconds, floor_instant, parse_interval
+from gridlake.functions.time import as_utc, ceil_instant, chunk_start, epoch_seconds, floor_instant, floor_ts, parse_interval
 from gridlake.operators.rollups import POLICIES, rollup
 from gridlake.schema import ROLLUP, ROLLUP_COLUMNS
-from gridlake.sources.tables import _write_meta, table_meta
+from gridlake.sources.files import exists
+from gridlake.sources.tables import _write_meta, read_stored, table_meta
 
 ROLLUP_CHUNK = "10 days"
+TOUCHED_DIR = "_touched"
 STORED_ROLLUP = T.StructType(ROLLUP.fields + [T.StructField("chunk_start", T.LongType(), True)])
 
 
@@ -107,24 +110,60 @@ def refresh_rollup(
     fresh = rollup(
         readings.filter((F.col("timestamp") >= F.lit(lo)) & (F.col("timestamp") < F.lit(hi))), width
     )
-    stored = spark.read.schema(STORED_ROLLUP).option("basePath", path).parquet(path)
-    stored = stored.filter(F.col("chunk_start").between(chunks[0], chunks[-1]))
-    kept = stored.filter(~((F.col("bucket") >= F.lit(lo)) & (F.col("bucket") < F.lit(hi)))).select(*ROLLUP_COLUMNS)
-    with stored_copy(_partitioned(kept.unionByName(fresh)), "rollup-refresh") as content:
+    inside = (F.col("bucket") >= F.lit(lo)) & (F.col("bucket") < F.lit(hi))
+    changed = replace_buckets(spark, path, fresh, lambda stored: stored.filter(~inside), chunks)
+    return {"width": width, "start": lo, "end": hi, "chunks": changed}
+
+
+def replace_buckets(spark: SparkSession, path: str, fresh: DataFrame, keep: Callable[[DataFrame], DataFrame], chunks: list[int]) -> list[int]:
+    """Put ``fresh`` rows in the place of all stored rows of some partitions but those that ``keep`` returns.
+
+    Only partitions whose rows change are written; they are returned.
+    """
+    stored = spark.read.schema(STORED_ROLLUP).option("basePath", path).parquet(path).filter(F.col("chunk_start").isin(chunks))
+    with stored_copy(_partitioned(keep(stored).select(*ROLLUP_COLUMNS).unionByName(fresh.select(*ROLLUP_COLUMNS))), "rollup-refresh") as content:
         before, after = _checksums(stored), _checksums(content)
         changed = sorted(c for c in before.keys() | after.keys() if before.get(c) != after.get(c))
         filled = [c for c in changed if c in after]
         if filled:
             rows = content.filter(F.col("chunk_start").isin(filled)).sortWithinPartitions("chunk_start", "meter_id", "bucket")
             rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("chunk_start").parquet(path)
-    empty = spark.createDataFrame([], ROLLUP)
+    nothing = spark.createDataFrame([], STORED_ROLLUP)
     for c in changed:
         if c not in after:
-            empty.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
-                f"{path}/chunk_start={c}"
-            )
+            # Written by partitions, an empty result has no file at all.
+            writer = nothing.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("chunk_start")
+            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{path}/chunk_start={c}")
     spark.catalog.refreshByPath(path)
-    return {"width": width, "start": lo, "end": hi, "chunks": changed}
+    return changed
+
+
+def refresh_changed(spark: SparkSession, table: str, rollups: dict[str, str], load_ids: list[str]) -> dict[str, list[int]]:
+    """Bring the buckets up to date into which readings of some loads of ``table`` fall, however old they are.
+
+    Which buckets a load touched is recorded beside the table the first time.
+    Returns the rollup partitions rewritten, by width.
+    """
+    stored = read_stored(spark, table)
+    for load_id in load_ids:
+        place = f"{table}/{TOUCHED_DIR}/{load_id}"
+        if not exists(spark, place):
+            rows = stored.filter(F.col("load") == load_id)
+            rows.select("meter_id", floor_ts("timestamp", "15 minutes").alias("touched"), "chunk_start").distinct().write.mode("overwrite").parquet(place)
+    if not load_ids:
+        return {width: [] for width in rollups}
+    touched = spark.read.parquet(*[f"{table}/{TOUCHED_DIR}/{load_id}" for load_id in load_ids])
+    # Partitions may be shorter than a day or longer; all that share a day with a touched bucket are read.
+    day = lambda seconds: seconds - F.pmod(seconds, F.lit(86_400))
+    parts = touched.select("chunk_start", day(F.unix_seconds("touched")).alias("day")).distinct().collect()
+    within = F.col("chunk_start").isin([r[0] for r in parts]) | day(F.col("chunk_start")).isin([r[1] for r in parts])
+    readings, out = stored.filter(within), {}
+    for width, path in rollups.items():
+        buckets = touched.select("meter_id", floor_ts("touched", width).alias("bucket")).distinct()
+        chunks = [r[0] for r in buckets.select(chunk_start("bucket", ROLLUP_CHUNK)).distinct().collect()]
+        own = readings.withColumn("bucket", floor_ts("timestamp", width)).join(buckets, ["meter_id", "bucket"], "left_semi")
+        out[width] = replace_buckets(spark, path, rollup(own, width), lambda rows: rows.join(buckets, ["meter_id", "bucket"], "left_anti"), chunks) if chunks else []
+    return out
 
 
 def policy_tick(spark: SparkSession, readings: DataFrame, path: str, width: str, as_of=None) -> dict:

@@ -5,6 +5,8 @@ Layout of a table at ``path``::
     path/_table/                       one-row JSON: name, interval, columns
     path/_loads/load=<id>/             one row per write: id range and row count
     path/_compactions/                 (chunk_start, load) folders already compacted
+    path/_ids/<first id>               id ranges that a load has claimed
+    path/_removed/<change>.json        folders that no longer belong to the table
     path/chunk_start=<epoch s>/load=<id>/part-*.parquet
 
 ``chunk_start`` is the row's timestamp floored to the table's interval counted
@@ -14,6 +16,11 @@ an append never rewrites existing data and a retried write with the same load id
 (a replayed micro-batch) replaces its own folders instead of adding rows twice.
 Folders starting with ``_`` are invisible to Parquet readers.
 
+Removing partitions and merging loads delete no file. One small record names the
+folders that no longer belong to the table, and with it the whole change takes
+effect: readers leave these folders out, also if a load that wrote one is
+repeated. :func:`removed_folders` lists what may be deleted to free the space.
+
 Rows are range-partitioned on ``(chunk_start, meter_id, timestamp)`` before the
 write, so each partition's files are clustered by meter and time and a meter
 that sends a third of all readings is split across tasks rather than landing in
@@ -33,12 +40,18 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from gridlake.session import materialize
-from gridlake.sources.files import read_small_text
+from gridlake.sources.files import claim, read_small_text, write_small_text
 from gridlake.functions.time import as_utc, chunk_start, epoch_seconds, floor_instant, parse_interval
 from gridlake.schema import READING_COLUMNS, READINGS
 
 META_DIR = "_table"
 LOADS_DIR = "_loads"
+IDS_DIR = "_ids"
+REMOVED_DIR = "_removed"
+#: Loads of merged files. Their folders count once a record in REMOVED_DIR names what they replace.
+MERGED = "merged-"
+#: Ids between the ranges of loads that were started at the same moment.
+ID_GAP = 1 << 40
 DEFAULT_INTERVAL = "1 day"
 MAX_RECORDS_PER_FILE = 5_000_000
 
@@ -130,9 +143,45 @@ def create_table(
     return read_table(spark, path)
 
 
+def removed_folders(spark: SparkSession, path: str) -> list[dict]:
+    """Folders that no longer belong to the table: ``chunk_start``, ``load``, and ``by``, the merged load that holds their rows (null if they expired)."""
+    return [json.loads(line) for text in read_small_text(spark, f"{path}/{REMOVED_DIR}") for line in text.splitlines()]
+
+
+def remove_folders(spark: SparkSession, path: str, folders: list[tuple[int, str]], by: str | None = None) -> None:
+    """Take ``(chunk_start, load)`` folders out of the table in one step; ``by`` names the merged load that stands in for them."""
+    if folders:
+        lines = [json.dumps({"chunk_start": c, "load": load, "by": by}) for c, load in sorted(folders)]
+        write_small_text(spark, f"{path}/{REMOVED_DIR}", f"{by or 'expired-' + uuid.uuid4().hex[:16]}.json", "\n".join(lines))
+
+
+def _in_table(df: DataFrame, path: str) -> DataFrame:
+    """Rows whose ``chunk_start`` and ``load`` belong to the table; on partition columns this prunes folders."""
+    removed = removed_folders(df.sparkSession, path)
+    merges = {r["by"] for r in removed if r["by"]}
+    kept = ~F.col("load").startswith(MERGED)
+    if merges:
+        kept = kept | F.col("load").isin(sorted(merges))
+    if removed:
+        folder = F.concat_ws("/", F.col("chunk_start").cast("string"), F.col("load"))
+        kept = kept & ~folder.isin([f"{r['chunk_start']}/{r['load']}" for r in removed])
+    return df.filter(kept)
+
+
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
     """All stored columns of a gridlake readings table, partition columns included."""
-    return spark.read.schema(STORED).option("basePath", path).parquet(path)
+    return _in_table(spark.read.schema(STORED).option("basePath", path).parquet(path), path)
+
+
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The table's data files from the file listing alone: ``chunk_start``, ``load``, ``path``, ``bytes``."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").load(path)
+    part = r"/chunk_start=(-?\d+)/load=([^/]+)/[^/]+$"
+    load = F.url_decode(F.replace(F.regexp_extract("path", part, 2), F.lit("+"), F.lit("%2B")))
+    files = listing.filter(F.col("path").rlike(part)).select(
+        F.regexp_extract("path", part, 1).cast("long").alias("chunk_start"), load.alias("load"), "path", F.col("length").alias("bytes")
+    )
+    return _in_table(files, path)
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
@@ -209,8 +258,16 @@ def _record_load(spark: SparkSession, path: str, load_id: str, first_id: int, ro
     spark.createDataFrame(rec, LOADS).coalesce(1).write.mode("overwrite").parquet(f"{path}/{LOADS_DIR}/load={load_id}")
 
 
-def _next_id_base(spark: SparkSession, path: str, load_id: str) -> int:
-    """First id for a load: reused when the load was recorded, else one past the highest id.
+def _claim_ids(spark: SparkSession, path: str, load_id: str) -> int:
+    """First id of a range that no other load uses, also if several start at the same moment."""
+    first, known = _next_id_base(spark, path, load_id)
+    while not known and not claim(spark, f"{path}/{IDS_DIR}/{first}"):
+        first += ID_GAP
+    return first
+
+
+def _next_id_base(spark: SparkSession, path: str, load_id: str) -> tuple[int, bool]:
+    """First id for a load and whether it was recorded before; a new one is one past the highest id.
 
     The high-water mark comes from the small load log; only a table written by
     something else than gridlake is scanned (its ``id`` column alone) once.
@@ -219,14 +276,14 @@ def _next_id_base(spark: SparkSession, path: str, load_id: str) -> int:
     if log is not None:
         mine = log.filter(F.col("load") == load_id).select("first_id").collect()
         if mine:
-            return mine[0][0]
+            return mine[0][0], True
         top = log.agg(F.max("last_id")).collect()[0][0]
         if top is not None:
-            return top + 1
+            return top + 1, False
     if table_meta(spark, path) is None:
-        return 1
+        return 1, False
     top = read_stored(spark, path).agg(F.max("id")).collect()[0][0]
-    return (top or 0) + 1
+    return (top or 0) + 1, False
 
 
 def assign_ids(df: DataFrame, first_id: int) -> tuple[DataFrame, int]:
@@ -271,7 +328,7 @@ def append_readings(
     meta = table_meta(spark, path)
     interval = chunk_interval or (meta["chunk_interval"] if meta else DEFAULT_INTERVAL)
     load_id = load_id or f"a-{uuid.uuid4().hex[:16]}"
-    base = _next_id_base(spark, path, load_id)
+    base = _claim_ids(spark, path, load_id)
     rows = df.select(*[c for c in READING_COLUMNS if c != "id"]).persist()
     try:
         with_ids, total = assign_ids(rows, base)
@@ -342,8 +399,57 @@ def _same_path(a: str, b: str) -> bool:
 
 
 def list_chunks(spark: SparkSession, path: str) -> DataFrame:
-    """``(chunk_start, load)`` pairs present in the table (partition values only)."""
-    return read_stored(spark, path).select("chunk_start", "load").distinct()
+    """``(chunk_start, load)`` pairs present in the table, from the file listing."""
+    return list_files(spark, path).select("chunk_start", "load").distinct()
+
+
+def merge_loads(spark: SparkSession, path: str, most_bytes: int = 128 << 20) -> list[int]:
+    """Merge the files of each partition into one, or into several of at most about ``most_bytes``.
+
+    Returns the partitions merged; those that have no more files than they need
+    are left alone. Merged files are written beside the old ones and take their
+    place in one step, so a crash leaves the table as it was. Loads that arrive
+    meanwhile stay as they are, and a merged load that is repeated adds nothing.
+    """
+    files = list_files(spark, path)
+    needed = F.ceil(F.sum("bytes") / F.lit(most_bytes)).cast("int")
+    crowded = files.groupBy("chunk_start").agg(F.count("*").alias("n"), needed.alias("files"), F.collect_set("load").alias("loads")).where("n > files").collect()
+    if not crowded:
+        return []
+    chunks = [r["chunk_start"] for r in crowded]
+    merged = MERGED + uuid.uuid4().hex[:16]
+    folders = [(r["chunk_start"], load) for r in crowded for load in r["loads"]]
+    rows = read_stored(spark, path).filter(F.col("chunk_start").isin(chunks))
+    rows = rows.filter(F.concat_ws("/", F.col("chunk_start").cast("string"), "load").isin([f"{c}/{load}" for c, load in folders]))
+    parts = spark.createDataFrame([(r["chunk_start"], r["files"]) for r in crowded], "chunk_start long, files int")
+    order = ["chunk_start", "meter_id", F.desc("timestamp")]
+    (
+        rows.join(F.broadcast(parts), "chunk_start")
+        .withColumn("part", F.pmod(F.xxhash64("id"), F.col("files")))
+        .withColumn("load", F.lit(merged))
+        .repartition("chunk_start", "part")
+        .sortWithinPartitions(*order)
+        .select(*STORED.fieldNames())
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+        .partitionBy("chunk_start", "load")
+        .parquet(path)
+    )
+    remove_folders(spark, path, folders, by=merged)
+    spark.catalog.refreshByPath(path)
+    return sorted(chunks)
+
+
+def partition_loads(spark: SparkSession, path: str) -> dict[int, set[str]]:
+    """The loads that brought the readings of each partition, those in merged files included."""
+    own = {(r[0], r[1]) for r in list_chunks(spark, path).collect()}
+    own |= {(r["chunk_start"], r["load"]) for r in removed_folders(spark, path) if r["by"]}
+    found: dict[int, set[str]] = {}
+    for chunk, load in own:
+        if not load.startswith(MERGED):
+            found.setdefault(chunk, set()).add(load)
+    return found
 
 
 COMPACTIONS_DIR = "_compactions"

@@ -18,12 +18,36 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from gridlake.schema import MESSAGES, READINGS
 from gridlake.sources.messages import accepted, classify_messages, read_meter_topics, rejected
-from gridlake.sources.tables import append_readings
+from gridlake.sources.tables import DEFAULT_INTERVAL, append_readings, with_chunk
+
+
+ARRIVALS = T.StructType(
+    [f for f in READINGS.fields if f.name in ("meter_id", "timestamp", "power", "energy")]
+    + [T.StructField("received_at", T.TimestampType()), T.StructField("chunk_start", T.LongType()), T.StructField("load", T.StringType())]
+)
+
+
+def write_arrivals(readings: DataFrame, path: str, load_id: str) -> None:
+    """Keep when the readings of one load arrived; a repeated load replaces itself."""
+    rows = with_chunk(readings, DEFAULT_INTERVAL).withColumn("load", F.lit(load_id)).select(*ARRIVALS.fieldNames())
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("chunk_start", "load").parquet(path)
+
+
+def read_arrivals(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(ARRIVALS).option("basePath", path).parquet(path)
+
+
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """Rejected messages with the reason and ``load_id``, the load that brought each."""
+    schema = T.StructType([*MESSAGES.fields, T.StructField("reason", T.StringType()), T.StructField("load", T.StringType())])
+    return spark.read.schema(schema).option("basePath", path).parquet(path).withColumnRenamed("load", "load_id")
 
 
 def ingest_batch(
@@ -32,9 +56,14 @@ def ingest_batch(
     table: str,
     quarantine: str,
     name: str = "ingest",
-    after: Callable[[DataFrame, int], None] | None = None,
+    after: Callable[[str], None] | None = None,
+    arrivals: str | None = None,
 ) -> None:
-    """Write one micro-batch of subscribed messages; safe to run twice for one id."""
+    """Write one micro-batch of subscribed messages; safe to run twice for one id.
+
+    With ``arrivals``, what rollups need of the readings is also kept there,
+    with the time when each arrived. ``after`` gets the name of the load.
+    """
     load_id = f"{name}-{batch_id:012d}"
     classified = classify_messages(batch).persist()
     try:
@@ -47,10 +76,12 @@ def ingest_batch(
             .partitionBy("load")
             .parquet(quarantine)
         )
+        if arrivals is not None:
+            write_arrivals(accepted(classified), arrivals, load_id)
     finally:
         classified.unpersist()
     if after is not None:
-        after(batch, batch_id)
+        after(load_id)
 
 
 def ingest_stream(
@@ -61,7 +92,8 @@ def ingest_stream(
     name: str = "ingest",
     available_now: bool = False,
     processing_time: str | None = None,
-    after: Callable[[DataFrame, int], None] | None = None,
+    after: Callable[[str], None] | None = None,
+    arrivals: str | None = None,
 ) -> StreamingQuery:
     """Start the ingest query over a streaming DataFrame of messages.
 
@@ -74,7 +106,7 @@ def ingest_stream(
     def write(batch: DataFrame, batch_id: int) -> None:
         # A new checkpoint counts its batches from 0 again, but has another id.
         query_id = spark.read.schema("id string").json(f"{checkpoint}/metadata").first()["id"]
-        ingest_batch(batch, batch_id, table, quarantine, f"{name}-{query_id}", after)
+        ingest_batch(batch, batch_id, table, quarantine, f"{name}-{query_id}", after, arrivals)
 
     writer = (
         subscribed.writeStream.queryName(name)

@@ -44,5 +44,5 @@ def start_live_service(
         name=name,
         available_now=available_now,
         processing_time=None if available_now else processing_time,
-        after=lambda _batch, _batch_id: tick_all(spark, table, rollups, clock()) if available_now else due(),
+        after=lambda _load: tick_all(spark, table, rollups, clock()) if available_now else due(),
     )

@@ -13,15 +13,16 @@ batch tick (:func:`tick_all`).
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from gridlake.functions.time import parse_interval
 from gridlake.operators.filters import resolve_as_of
-from gridlake.sources.rollup_tables import policy_tick
-from gridlake.sources.tables import scan
+from gridlake.sources.retention import expired_partitions
+from gridlake.sources.rollup_tables import refresh_rollup
+from gridlake.sources.tables import scan, table_interval
 
 
 def tick_all(spark: SparkSession, table: str, rollups: dict[str, str], as_of: datetime | None = None) -> list[dict]:
@@ -29,10 +30,17 @@ def tick_all(spark: SparkSession, table: str, rollups: dict[str, str], as_of: da
     from gridlake.operators.rollups import POLICIES
 
     clock = resolve_as_of(as_of)
+    # Buckets of expired readings can't be computed again: a tick begins after them.
+    expired = expired_partitions(spark, table)
+    kept_from = None
+    if expired:
+        kept_from = datetime.fromtimestamp(expired[-1], timezone.utc) + parse_interval(table_interval(spark, table)).timedelta()
     out = []
     for width, path in rollups.items():
         lo, hi = POLICIES[width].window(clock)
-        out.append(policy_tick(spark, scan(spark, table, lo, hi), path, width, clock))
+        if kept_from:
+            lo = min(hi, max(lo, kept_from))
+        out.append(refresh_rollup(spark, scan(spark, table, lo, hi), path, width, lo, hi))
     return out
 
 
