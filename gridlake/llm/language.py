@@ -52,8 +52,8 @@ def learn_dictionaries(labelled: DataFrame, dictionary_bytes: int = DICTIONARY_B
 
 
 def _plain(text: str) -> bytes:
-    """The distinct lower-case words in order, so that repeated lines don't outweigh the language."""
-    return (" " + " ".join(dict.fromkeys(text.lower().split())) + " ").encode("utf-8", "replace")
+    """The lower-case words, single spaces between them."""
+    return (" " + " ".join(text.lower().split()) + " ").encode("utf-8", "replace")
 
 
 def language(text: Column, dictionaries: dict[str, bytes], min_margin: float = MIN_MARGIN) -> Column:
