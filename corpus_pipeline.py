@@ -15,8 +15,14 @@ from gridlake.session import work_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language is clear. Texts without letters go, and so do those that compress equally well in two languages."""
-    found = language.language(F.col("text"), language.learn_dictionaries(short_batches(docs)))
+    """Documents whose language is clear. Texts without letters go, and so do those that compress equally well in two languages.
+
+    Where no document names its language, there is nothing to tell by and all stay.
+    """
+    dictionaries = language.learn_dictionaries(short_batches(docs))
+    if not dictionaries:
+        return docs
+    found = language.language(F.col("text"), dictionaries)
     return docs.where(~found["rejected"])
 
 
