@@ -38,6 +38,35 @@ FROM run_log WHERE config = 'rollups' GROUP BY 1 ORDER BY avg_ms DESC NULLS FIRS
 """
 
 
+# By rollup width, the queries that answer a profile from raw readings and from the stored rollup.
+PROFILE_QUERIES = {"15 minutes": ("RAW_15M", "CAGG_15M"), "1 hour": ("RAW_1H", "CAGG_1H"), "1 day": ("RAW_1D", "CAGG_1D")}
+
+
+def rollup_speedup(runs: DataFrame, config: str = "rollups") -> DataFrame:
+    """Mean time of each width's profile from raw readings and from the rollup, and how many times faster the rollup is.
+
+    Widths that neither query ran for are left out; ``speedup`` is null where a time is missing or the rollup took none.
+    """
+    width, mean = None, {}
+    for name, queries in PROFILE_QUERIES.items():
+        own = F.col("query_id").isin(*queries)
+        width = F.when(own, name) if width is None else width.when(own, name)
+    for place, column in enumerate(["raw_ms", "rollup_ms"]):
+        mean[column] = F.avg(F.when(F.col("query_id").isin([q[place] for q in PROFILE_QUERIES.values()]), F.col("execution_ms")))
+    times = runs.filter(F.col("config") == config).groupBy(width.alias("width")).agg(*[m.alias(c) for c, m in mean.items()])
+    return times.filter(F.col("width").isNotNull()).withColumn("speedup", F.try_divide("raw_ms", "rollup_ms"))
+
+
+ROLLUP_SPEEDUP_SQL = """
+WITH m AS (SELECT CASE query_id[-3:] WHEN '15M' THEN '15 minutes' WHEN '_1H' THEN '1 hour' ELSE '1 day' END AS width,
+                  avg(execution_ms) FILTER (WHERE query_id[1:3] = 'RAW') AS raw_ms,
+                  avg(execution_ms) FILTER (WHERE query_id[1:3] <> 'RAW') AS rollup_ms
+           FROM run_log WHERE config = 'rollups' AND query_id IN ('RAW_15M', 'CAGG_15M', 'RAW_1H', 'CAGG_1H', 'RAW_1D', 'CAGG_1D')
+           GROUP BY 1)
+SELECT *, CASE WHEN rollup_ms <> 0 THEN raw_ms / rollup_ms END AS speedup FROM m
+"""
+
+
 def timing_median(runs: DataFrame) -> DataFrame:
     """Exact median time and number of runs per query and configuration."""
     return runs.groupBy("query_id", "config").agg(

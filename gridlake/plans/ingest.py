@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gridlake.operators.rollups import WIDTHS
 from gridlake.plans import read_source, table_path
 from gridlake.schema import MEASURES, READING_COLUMNS
-from gridlake.session import configure, materialize, work_dir
+from gridlake.session import configure, stored_copy, work_dir
 from gridlake.sources import csvfiles, messages
 from gridlake.sources.rollup_tables import open_rollup_tables, write_rollup_table
 from gridlake.operators.rollups import all_rollups
@@ -118,19 +118,16 @@ def backfill_then_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     base = work_dir(spark, "backfill")
     table = seed_readings_table(spark, data_dir, f"{base}/energy_readings")
     load_csv_into(spark, read_source(spark, data_dir, "csv_lines"), table)
-    paths = rebuild_rollups(spark, read_table(spark, table), base)
+    paths = {w: f"{base}/rollup_{w.replace(' ', '_')}" for w in WIDTHS}
+    rebuild_rollups(spark, read_table(spark, table), paths)
     return open_rollup_tables(spark, paths)
 
 
-def rebuild_rollups(spark: SparkSession, r: DataFrame, base: str) -> dict[str, str]:
-    """Replace the three rollup tables under ``base`` from one scan of ``r``."""
-    every = materialize(all_rollups(r))
-    paths = {}
-    for w in WIDTHS:
-        p = f"{base}/rollup_{w.replace(' ', '_')}"
-        write_rollup_table(every.filter(F.col("width") == F.lit(w)).drop("width"), p, w)
-        paths[w] = p
-    return paths
+def rebuild_rollups(spark: SparkSession, r: DataFrame, paths: dict[str, str]) -> None:
+    """Replace all content of the rollup tables at ``paths`` (width to path) from one scan of ``r``."""
+    with stored_copy(all_rollups(r, list(paths)), "rollups") as every:
+        for w, path in paths.items():
+            write_rollup_table(every.filter(F.col("width") == F.lit(w)).drop("width"), path, w)
 
 
 READ_METER_TOPICS_SQL = """

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridlake.operators import reports
 from gridlake.plans import read_source
+from gridlake.session import work_dir
+from gridlake.sources.runlog import read_run_log, write_report, write_run_log
 
 
 def timing_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,3 +41,15 @@ def table_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def storage_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.storage_stats(read_source(spark, data_dir, "storage_files"), read_source(spark, data_dir, "table_layouts"))
+
+
+def benchmark_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the run log as a CSV file for each configuration, and report from these files how much faster rollups answer."""
+    runs, base = read_source(spark, data_dir, "run_log"), work_dir(spark, "benchmark-report")
+    paths = {}
+    for number, row in enumerate(runs.select("config").distinct().collect()):
+        paths[row["config"]] = f"{base}/runs_{number}"
+        write_run_log(runs.filter(F.col("config") == row["config"]), paths[row["config"]])
+    saved = read_run_log(spark, paths)
+    write_report(saved.groupBy("query_id", "config").agg(F.avg("execution_ms").alias("mean_ms")), f"{base}/summary")
+    return reports.rollup_speedup(saved)

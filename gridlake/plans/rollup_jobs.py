@@ -31,9 +31,8 @@ def seed_rollups(spark: SparkSession, data_dir: str, base: str, widths: list[str
 
 def full_refresh_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
     configure(spark)
-    base = work_dir(spark, "full-refresh")
-    seed_rollups(spark, data_dir, base)
-    paths = rebuild_rollups(spark, read_table(spark, table_path(data_dir, "energy_readings")), base)
+    paths = seed_rollups(spark, data_dir, work_dir(spark, "full-refresh"))
+    rebuild_rollups(spark, read_table(spark, table_path(data_dir, "energy_readings")), paths)
     return open_rollup_tables(spark, paths)
 
 

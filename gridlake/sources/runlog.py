@@ -17,6 +17,15 @@ from gridlake.schema import RUN_LOG
 RUN_LOG_CSV = T.StructType([f for f in RUN_LOG.fields if f.name != "config"])
 # ISO timestamps with microseconds and offset, so session starts survive a round trip.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+# Texts come back as they were: quotes doubled, blanks and line breaks kept.
+CSV_OPTIONS = {
+    "header": "true",
+    "timestampFormat": TIMESTAMP_FORMAT,
+    "escape": '"',
+    "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def read_run_log(spark: SparkSession, paths_by_config: dict[str, str]) -> DataFrame:
@@ -25,9 +34,10 @@ def read_run_log(spark: SparkSession, paths_by_config: dict[str, str]) -> DataFr
     for config, path in paths_by_config.items():
         df = (
             spark.read.schema(RUN_LOG_CSV)
-            .option("header", "true")
+            .options(**CSV_OPTIONS)
+            # Only a field without quotes is null; an empty text has them.
+            .option("nullValue", "\0")
             .option("mode", "FAILFAST")
-            .option("timestampFormat", TIMESTAMP_FORMAT)
             .csv(path)
             .withColumn("config", F.lit(config))
         )
@@ -39,22 +49,9 @@ def read_run_log(spark: SparkSession, paths_by_config: dict[str, str]) -> DataFr
 
 def write_run_log(runs: DataFrame, path: str) -> None:
     """Write run records (without the configuration label) as CSV with a header."""
-    (
-        runs.select(*RUN_LOG_CSV.fieldNames())
-        .write.mode("overwrite")
-        .option("header", "true")
-        .option("timestampFormat", TIMESTAMP_FORMAT)
-        .csv(path)
-    )
+    runs.select(*RUN_LOG_CSV.fieldNames()).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
 def write_report(df: DataFrame, path: str) -> None:
     """Write a result table as CSV with a header, keeping blanks in text values."""
-    (
-        df.write.mode("overwrite")
-        .option("header", "true")
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .option("timestampFormat", TIMESTAMP_FORMAT)
-        .csv(path)
-    )
+    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import os
 
+from gridlake.operators.reports import ROLLUP_SPEEDUP_SQL
 from gridlake.plans.benchmarks import baseline_benchmark_by_layout
+from gridlake.plans.report_jobs import benchmark_report
 from gridlake.sources.runlog import read_run_log, write_report, write_run_log
-from tests.conftest import assert_same_rows, data_dir
+from tests.conftest import assert_same_rows, data_dir, duck
 
 
 def test_run_logs_round_trip_with_labels(spark, scratch_dir):
@@ -19,6 +21,21 @@ def test_run_logs_round_trip_with_labels(spark, scratch_dir):
     assert_same_rows(back.select(*runs.columns), runs)
 
 
+def test_run_log_texts_come_back_as_they_were(spark, scratch_dir):
+    # Made-up descriptions with blanks, quotes, line breaks and nothing.
+    runs = spark.read.parquet(f"{data_dir('odd')}/run_log.parquet").limit(6)
+    texts = [' a "b", c\\ ', "two\nlines", "", "x,y", '"', "\t tab "]
+    rows = [(r["query_id"], text, *r[2:]) for r, text in zip(runs.collect(), texts)]
+    odd = spark.createDataFrame(rows, runs.schema).drop("config")
+    write_run_log(odd, os.path.join(scratch_dir, "texts"))
+    assert_same_rows(read_run_log(spark, {"x": os.path.join(scratch_dir, "texts")}).drop("config"), odd)
+
+
+def test_speedup_matches_sql(spark):
+    for folder in ("sf0.01", "odd"):
+        assert_same_rows(benchmark_report(spark, data_dir(folder)), duck(data_dir(folder)).sql(ROLLUP_SPEEDUP_SQL).fetchall())
+
+
 def test_benchmark_saves_its_log_and_plans(spark):
     runs = baseline_benchmark_by_layout(spark, data_dir("sf0.001"), runs=1).collect()
     assert {(r["config"], r["query_id"]) for r in runs} == {(c, q) for c in ("3-hour", "1-day", "1-week") for q in ("Q1", "Q2", "Q3", "Q4")}

@@ -54,10 +54,10 @@ def test_replayed_batch_adds_nothing(spark, scratch_dir):
     create_table(spark, table)
     batch = M.read_meter_topics(src).persist()
     ingest_batch(batch, 3, table, quarantine)
-    once = sorted(tuple(r) for r in read_table(spark, table).collect())
+    once = read_table(spark, table).collect()
     ingest_batch(batch, 3, table, quarantine)
-    twice = sorted(tuple(r) for r in read_table(spark, table).collect())
-    assert once == twice and len(once) > 0
+    assert len(once) > 0
+    assert_same_rows(read_table(spark, table), once)
     ingest_batch(batch, 4, table, quarantine)
     assert read_table(spark, table).count() == 2 * len(once)
     assert spark.read.parquet(quarantine).filter(F.col("load").endswith("3")).count() == M.rejected(M.classify_messages(batch)).count()
