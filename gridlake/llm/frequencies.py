@@ -8,6 +8,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from gridlake.llm.joins import tidy
+
 CELL_BITS = 20
 
 
@@ -30,7 +32,7 @@ def document_frequencies(texts: DataFrame, terms: Callable[[pa.Array], np.ndarra
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(total[used])], ["cell", "n"])
 
-    sums = texts.mapInArrow(count, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    sums = texts.mapInArrow(tidy(count), "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     out = np.zeros(1 << CELL_BITS, np.int64)
     out[sums["cell"].to_numpy()] = sums["n"].to_numpy()
     return out

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from gridlake.llm import contamination, conversations, credentials, fingerprints, language, licenses, ngram_join, packing, personal, ranking, repeats, toxicity
+from gridlake.llm import contamination, conversations, credentials, language, licenses, ngram_join, packing, personal, ranking, repeats, toxicity
 from gridlake.llm.joins import short_batches
 
 
@@ -93,30 +93,6 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprints of every document and of a half-replaced edition of it, and how alike they are.
-
-    The edition ends in the start of the next document, which replaces the
-    second half.
-    """
-    documents = _table(spark, data_dir, "documents").select("doc_id", "text")
-    in_band = fingerprints.terms_in_band(documents)
-    marked = documents.withColumn("fingerprint", fingerprints.fingerprint(F.col("text"), in_band))
-    pairs = fingerprints.with_next(marked).withColumn("n_chars", F.length("text"))
-    half = F.floor(F.col("n_chars") / 2).cast("int")
-    pairs = pairs.withColumn("edited", F.concat(F.substr("text", F.lit(1), F.col("n_chars") - half), F.substr("next_text", F.lit(1), half)))
-    pairs = pairs.select("*", fingerprints.fingerprint(F.col("edited"), in_band).alias("edited_fingerprint"))
-    return pairs.select(
-        "doc_id",
-        F.col("n_chars").cast("long").alias("n_chars"),
-        F.sha2("edited", 256).alias("edited_sha256"),
-        "fingerprint",
-        "edited_fingerprint",
-        fingerprints.likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
-        fingerprints.likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"),
-    )
-
-
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose sets of three-word sequences are alike by 0.9 or more."""
     return ngram_join.near_duplicates(_table(spark, data_dir, "documents"), n=3, percent=90)

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import ctypes
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 
@@ -22,3 +26,16 @@ def short_batches(frame: DataFrame) -> DataFrame:
     """``frame``, with its session set to send at most 1,000 rows at once to Python: texts are long, and workers hold several copies of a batch."""
     frame.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
     return frame
+
+
+def tidy(work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """``work`` on a partition, after which unused memory goes back to the system: workers live on, and would hold it through later stages."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc only
+        if trim:
+            trim(0)
+
+    return run

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from gridlake.llm.components import components
 from gridlake.llm.frequencies import cells, document_frequencies
-from gridlake.llm.joins import small
+from gridlake.llm.joins import small, tidy
 from gridlake.llm.words import NOT_SPACE, distinct_per_text, lists, mix, shingles, sums_by_text, words_of
 from gridlake.session import work_dir
 
@@ -183,7 +183,7 @@ def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> Data
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(sizes), pa.array(keys), lists(pa.array(heads), at)], ["doc_id", "text_key", "size", "set_key", "heads"])
 
     folder = work_dir(session, "ngram-sets")
-    documents.mapInArrow(describe, "doc_id long, text_key long, size long, set_key long, heads array<long>").write.parquet(f"{folder}/documents")
+    documents.mapInArrow(tidy(describe), "doc_id long, text_key long, size long, set_key long, heads array<long>").write.parquet(f"{folder}/documents")
     described = session.read.parquet(f"{folder}/documents")
 
     # First n-grams that different sets share; copies of one set don't count.
@@ -243,7 +243,7 @@ def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> Data
         yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.int64()) for k in range(2)], ["a", "b"])
 
     cells_ = sets.repartition("cluster", "i", "j").sortWithinPartitions("cluster", "i", "j")
-    groups = components(cells_.mapInArrow(join, "a long, b long"))
+    groups = components(cells_.mapInArrow(tidy(join), "a long, b long"))
 
     named = holders.join(groups, holders["set_key"] == groups["node"], "left").select("set_key", F.col("holder.id").alias("doc_id"), F.coalesce("root", "set_key").alias("root"))
     smallest = named.groupBy("root").agg(F.min("doc_id").alias("component_id"))

@@ -19,6 +19,8 @@ import tiktoken
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
+from gridlake.llm.joins import tidy
+
 TIERS = (256, 512, 1024, 2048)
 STEP_TOKENS = 65_536
 END_OF_TEXT = 1
@@ -197,4 +199,4 @@ def pack(documents: DataFrame, tokenizer_path: str, tiers: tuple[int, ...] = TIE
         if texts:
             yield finish()
 
-    return documents.select("doc_id", "text").mapInArrow(pack_partition, PIECES)
+    return documents.select("doc_id", "text").mapInArrow(tidy(pack_partition), PIECES)

@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from gridlake.llm.joins import free_name
+from gridlake.llm.joins import free_name, tidy
 from gridlake.llm.words import NOT_SPACE, Words, running_hash, words_of
 from gridlake.session import work_dir
 
@@ -104,7 +104,7 @@ def repeated_windows(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFr
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "row_key", "start", "size", "mark", "content"])
 
     place = F.min(F.struct("doc_id", "row_key", "start")).alias("place")
-    found = saved(documents.mapInArrow(stretches, "doc_id long, row_key long, start int, size int, mark long, content long"), "stretches")
+    found = saved(documents.mapInArrow(tidy(stretches), "doc_id long, row_key long, start int, size int, mark long, content long"), "stretches")
     marks = found.groupBy("mark").agg(F.count("*").alias("n"), (F.min("content") != F.max("content")).alias("unlike")).where("n > 1")
     shared = saved(found.join(saved(marks.drop("n"), "marks"), "mark").drop("mark"), "shared")
     first = saved(shared.groupBy("content").agg(place, F.count("*").alias("n"), F.first("unlike").alias("unlike")), "first")
@@ -117,7 +117,7 @@ def repeated_windows(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFr
             text, start, content = own.windows(np.flatnonzero((chosen[cell >> 5] >> (cell & 31).astype(np.uint32)) & 1))
             yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(text)), batch.column(1).take(pa.array(text)), pa.array(start.astype(np.int32)), pa.array(content.view(np.int64))], ["doc_id", "row_key", "start", "content"])
 
-    single = saved(documents.mapInArrow(windows, "doc_id long, row_key long, start int, content long"), "windows").withColumn("size", F.lit(1))
+    single = saved(documents.mapInArrow(tidy(windows), "doc_id long, row_key long, start int, content long"), "windows").withColumn("size", F.lit(1))
     first_windows = saved(single.groupBy("content").agg(place, F.count("*").alias("n")).where("n > 1"), "first-windows")
     later = _later(shared, "content", first.where("n > 1")).union(_later(single, "content", first_windows))
     return saved(later.groupBy("row_key").agg(F.collect_set(F.struct("start", "size")).alias("runs")), "repeats")
