@@ -52,7 +52,7 @@ class SetTree:
         self.percent, self.sizes = percent, np.array([len(s) for s in sets])
         self.values, codes = np.unique(np.concatenate(sets), return_inverse=True)
         # Frequent n-grams first: near copies then share long paths.
-        codes = np.split(len(self.values) - 1 - codes, np.cumsum(self.sizes)[:-1])
+        codes = np.split((len(self.values) - 1 - codes).astype(np.int32), np.cumsum(self.sizes)[:-1])
         self.sets = [c[::-1] for c in codes]
         self.order = np.array(sorted(range(len(sets)), key=[c.astype(">u4").tobytes() for c in self.sets].__getitem__))
         ordered = [self.sets[i] for i in self.order]
@@ -84,8 +84,8 @@ class SetTree:
         self.ends = np.minimum(self.total, 2 * (self.total + (-percent * self.total) // 100 + 1))
         rare = np.concatenate([s[-k:] for s, k in zip(ordered, self.ends.tolist())])
         by_value = np.argsort(rare, kind="stable")
-        self.rare, self.rare_in = rare[by_value], np.repeat(np.arange(len(ordered)), self.ends)[by_value]
-        self.marked, self.so_far = np.zeros(len(self.values), bool), np.zeros(len(self.flat), np.int64)
+        self.rare, self.rare_in = rare[by_value], np.repeat(np.arange(len(ordered), dtype=np.int32), self.ends)[by_value]
+        self.marked, self.so_far = np.zeros(len(self.values), bool), np.zeros(len(self.flat), np.int32)
 
     def enough(self, overlap: np.ndarray, size: int, others: np.ndarray) -> np.ndarray:
         return (100 + self.percent) * overlap >= self.percent * (size + others)
