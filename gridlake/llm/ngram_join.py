@@ -1,13 +1,15 @@
 """Documents that share most of their word n-grams, joined through prefix trees.
 
-A document is its set of distinct n-grams, in one order for the whole corpus:
-rare ones first. Documents whose sets are alike enough must share an n-gram
-among their first few, so only those that do come together, in clusters of
-similar sizes. Each cluster's sets go into a prefix tree. A set walks down the
-tree with the overlap that sets of a branch have in common, and leaves a branch
-when what remains of it can't bring enough overlap. A set isn't looked up if it
-is linked already with the one that most others resemble, so large groups of
-near copies don't cost a comparison of all pairs.
+A document is its set of distinct n-grams. The n-grams are dealt into segments
+by their hash, a few more than the n-grams in which two sets that are alike can
+differ, so such sets have whole segments in common. Only sets that share one of
+their fullest segments come together, in clusters of similar sizes; a passage
+that unlike documents share seldom fills a segment. Each cluster's sets go into
+a prefix tree, in one order for the whole corpus. A set walks down the tree with
+the overlap that sets of a branch have in common, and leaves a branch when what
+remains of it can't bring enough overlap. A set isn't looked up if it is linked
+already with the one that most others resemble, so large groups of near copies
+don't cost a comparison of all pairs.
 """
 
 from __future__ import annotations
@@ -26,8 +28,8 @@ from gridlake.llm.words import NOT_SPACE, distinct_per_text, lists, mix, shingle
 from gridlake.session import work_dir
 
 #: Most n-grams (8 bytes each) in one block of a cluster; two blocks meet in a task.
-BLOCK_NGRAMS = 2_000_000
-#: Most candidate documents (about 50 bytes each) that are sent to all executors; more are joined by a shuffle.
+BLOCK_NGRAMS = 1_000_000
+#: Most candidate documents or shared segments (about 50 bytes each) that are sent to all executors; more are joined by a shuffle.
 BROADCAST_ROWS = 500_000
 
 
@@ -36,13 +38,64 @@ def ngram_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
     return distinct_per_text(*shingles(words_of(texts, NOT_SPACE), n))
 
 
-def _ordered(texts: pa.Array, n: int, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sets in the corpus-wide order (level of frequency, then hash), where each begins, and a key for each."""
-    values, first = ngram_sets(texts, n)
+def _ordered(values: np.ndarray, first: np.ndarray, levels: np.ndarray) -> np.ndarray:
+    """Sets in the corpus-wide order: level of frequency, then hash."""
     values = (levels[cells(values)] << np.uint64(58)) | (values >> np.uint64(6))
     sizes = np.diff(first)
-    values = values[np.lexsort((values, np.repeat(np.arange(len(sizes)), sizes)))].astype(np.int64)
-    return values, first, mix(sums_by_text(mix(values.astype(np.uint64)), first) + sizes.astype(np.uint64)).astype(np.int64)
+    return values[np.lexsort((values, np.repeat(np.arange(len(sizes)), sizes)))].astype(np.int64)
+
+
+def _heads(first: np.ndarray, taken: np.ndarray) -> np.ndarray:
+    """Places of the first ``taken`` values of each set."""
+    at = np.cumsum(taken) - taken
+    return np.arange(taken.sum()) + np.repeat(first[:-1] - at, taken)
+
+
+def size_classes(sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Classes of set sizes, such that sets that are alike are in the same class or in neighbouring ones."""
+    return np.floor(np.log(np.maximum(sizes, 1)) / _class_width(percent)).astype(np.int64)
+
+
+def _class_width(percent: int) -> float:
+    return math.log(100 / percent) + 1e-6
+
+
+def signatures(values: np.ndarray, first: np.ndarray, rooms: np.ndarray, levels: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of which two sets in the same room share at least one if they are alike and the smaller one's size class is the room's.
+
+    ``values`` are the sorted n-grams of all sets in a row. Two such sets differ
+    in at most d n-grams, so of their segments at most d differ. In an order with
+    the fullest segments first, their first d + 1 then have one in common. A set
+    with d or fewer segments that hold anything gives its first n-grams as well:
+    two such sets could have only empty segments in common.
+    """
+    sizes = np.diff(first)
+    largest = np.exp((rooms + 1) * _class_width(percent)).astype(np.int64)
+    differ = (100 - percent) * largest // percent
+    segments = differ + differ // 4 + 1
+    begins = np.cumsum(segments) - segments
+    place = np.repeat(begins, sizes) + (((values >> np.uint64(32)) * np.repeat(segments, sizes).astype(np.uint64)) >> np.uint64(32)).astype(np.int64)
+    held = np.bincount(place, minlength=int(segments.sum()))
+    ends = np.concatenate([[0], np.cumsum(held)])
+    salt = mix((rooms + 2).astype(np.uint64))
+    names = mix(sums_by_text(mix(values), ends) + np.repeat(salt, segments))
+    set_of = np.repeat(np.arange(len(sizes)), segments)
+    order = np.lexsort((names, -held, set_of))
+    order = order[_heads(np.append(begins, len(order)), differ + 1)]
+    order = order[held[order] > 0]
+    found, owner = names[order], set_of[order]
+
+    sparse = (np.bincount(owner, minlength=len(sizes)) <= differ) & (sizes > 0)
+    if sparse.any():
+        few, their = values[np.repeat(sparse, sizes)], sizes[sparse]
+        at = np.concatenate([[0], np.cumsum(their)])
+        taken = their + (-percent * their) // 100 + 1
+        heads = _ordered(few, at, levels)[_heads(at, taken)].astype(np.uint64)
+        found = np.concatenate([found, mix(heads ^ np.repeat(salt[sparse], taken))])
+        owner = np.concatenate([owner, np.repeat(np.flatnonzero(sparse), taken)])
+        order = np.argsort(owner, kind="stable")
+        found, owner = found[order], owner[order]
+    return found.astype(np.int64), np.searchsorted(owner, np.arange(len(sizes) + 1))
 
 
 class SetTree:
@@ -175,34 +228,38 @@ def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> Data
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values, first, keys = _ordered(batch.column(1), n, levels)
+            values, first = ngram_sets(batch.column(1), n)
             sizes = np.diff(first)
-            taken = np.where(sizes, sizes + (-percent * sizes) // 100 + 1, 0)
-            at = np.concatenate([[0], np.cumsum(taken)])
-            heads = values[np.arange(at[-1]) + np.repeat(first[:-1] - at[:-1], taken)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(sizes), pa.array(keys), lists(pa.array(heads), at)], ["doc_id", "text_key", "size", "set_key", "heads"])
+            keys = mix(sums_by_text(mix(values), first) + sizes.astype(np.uint64)).astype(np.int64)
+            room = size_classes(sizes, percent)
+            shared = [lists(pa.array(found), at) for found, at in (signatures(values, first, r, levels, percent) for r in (room, room - 1))]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(2), pa.array(sizes), pa.array(keys), pa.array(room), *shared],
+                ["doc_id", "text_key", "size", "set_key", "room", "own", "below"],
+            )
 
     folder = work_dir(session, "ngram-sets")
-    documents.mapInArrow(tidy(describe), "doc_id long, text_key long, size long, set_key long, heads array<long>").write.parquet(f"{folder}/documents")
+    columns = "doc_id long, text_key long, size long, set_key long, room long, own array<long>, below array<long>"
+    documents.mapInArrow(tidy(describe), columns).write.parquet(f"{folder}/documents")
     described = session.read.parquet(f"{folder}/documents")
 
-    # First n-grams that different sets share; copies of one set don't count.
-    heads = described.select("set_key", "size", F.explode("heads").alias("head"))
-    shared = heads.groupBy("head").agg(F.min("set_key").alias("low"), F.max("set_key").alias("high")).where("low < high").select("head")
-    # Sets that can be alike differ little in size: they meet in one of two classes of sizes.
-    size_class = F.floor(F.log("size") / (math.log(100 / percent) + 1e-6))
-    heads.join(shared, "head").select("head", "set_key", "size", F.explode(F.array(size_class, size_class + 1)).alias("size_class")).distinct().withColumn(
-        "node", F.xxhash64("set_key", "size_class")
-    ).write.parquet(f"{folder}/heads")
-    heads = session.read.parquet(f"{folder}/heads")
-    least = heads.groupBy("head", "size_class").agg(F.min("node").alias("b"), F.max("node").alias("high")).where("b < high").drop("high")
-    clusters = components(heads.join(least, ["head", "size_class"]).select(F.col("node").alias("a"), "b").distinct())
-
-    members = heads.select("node", "set_key", "size", (F.col("size_class") == size_class).alias("larger")).distinct()
-    members = members.join(clusters, "node").select(F.col("root").alias("cluster"), "set_key", "size", "larger")
-    blocks = members.groupBy("cluster").agg(F.ceil(F.sum("size") / BLOCK_NGRAMS).cast("int").alias("blocks"), F.max("larger").alias("some"))
-    # Clusters of smaller sets only meet once more, in the class of their own size.
-    blocks = blocks.where("some").drop("some")
+    # Sets that can be alike are in one size class or in neighbouring ones: each set enters the room of its class and the one below.
+    own = F.struct(F.lit(True).alias("at_home"), F.col("room"), F.col("own").alias("signatures"))
+    below = F.struct(F.lit(False).alias("at_home"), (F.col("room") - 1).alias("room"), F.col("below").alias("signatures"))
+    entries = described.select("set_key", "size", F.explode(F.array(own, below)).alias("e")).select("set_key", "size", "e.at_home", "e.room", F.explode("e.signatures").alias("signature"))
+    # Signatures that different sets share; copies of one set don't count. Sets that are all from the class above meet in their own room.
+    shared = entries.groupBy("signature").agg(F.min("set_key").alias("low"), F.max("set_key").alias("high"), F.max("at_home").alias("some")).where("low < high AND some")
+    shared.select("signature", "low").write.parquet(f"{folder}/shared")
+    shared = small(session.read.parquet(f"{folder}/shared"), BROADCAST_ROWS)
+    entries.join(shared, "signature").select(
+        "set_key", "size", F.xxhash64("set_key", "room").alias("node"), F.xxhash64("low", "room").alias("b")
+    ).distinct().write.parquet(f"{folder}/meetings")
+    meetings = session.read.parquet(f"{folder}/meetings")
+    clusters = components(meetings.where("node != b").select(F.col("node").alias("a"), "b"))
+
+    members = meetings.select("node", "set_key", "size").distinct()
+    members = members.join(clusters, "node").select(F.col("root").alias("cluster"), "set_key", "size")
+    blocks = members.groupBy("cluster").agg(F.ceil(F.sum("size") / BLOCK_NGRAMS).cast("int").alias("blocks"))
     holder = F.struct(F.col("doc_id").isNull().alias("last"), F.col("doc_id").alias("id"), "text_key")
     holders = described.groupBy("set_key").agg(F.min(holder).alias("holder"))
     members.join(blocks, "cluster").groupBy("set_key").agg(F.collect_set(F.struct("cluster", "blocks")).alias("clusters")).join(holders, "set_key").select(
@@ -230,7 +287,8 @@ def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> Data
         cell, keys, own = None, [], []
         for batch in batches:
             found = []
-            values, first, _ = _ordered(batch.column(4), n, levels)
+            values, first = ngram_sets(batch.column(4), n)
+            values = _ordered(values, first, levels)
             places = list(zip(*(batch.column(k).to_pylist() for k in range(3))))
             for i, (place, key) in enumerate(zip(places, batch.column(3).to_pylist())):
                 if place != cell:

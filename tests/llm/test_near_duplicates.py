@@ -63,3 +63,29 @@ def test_components_of_a_chain_a_star_and_a_loop(spark):
     links = [(i, i + 1) for i in range(50)] + [(100, i) for i in range(101, 140)] + [(7, 7), (200, 200)]
     found = dict(map(tuple, components(spark.createDataFrame(links, "a long, b long")).collect()))
     assert found == {**{i: 0 for i in range(51)}, **{i: 100 for i in range(100, 140)}, 200: 200}
+
+
+@pytest.mark.parametrize("percent", [80, 90])
+def test_sets_that_are_alike_share_a_signature(percent):
+    draw = np.random.default_rng(percent)
+    number = lambda k: draw.integers(0, 2**64, k, dtype=np.uint64)
+    sets = []
+    for size in [1, 2, 4, 5, 6, 9, 10, 11, 20, 35, 60, 150, 400]:
+        for _ in range(30):
+            base = np.unique(number(size))
+            lost = draw.integers(0, max(1, size * (100 - percent) // 100 + 1))
+            changed = np.unique(np.concatenate([draw.choice(base, size - lost, replace=False), number(draw.integers(0, 1 + lost // 2))]))
+            sets += [base, changed]
+    first = np.concatenate([[0], np.cumsum([len(s) for s in sets])])
+    rooms = ngram_join.size_classes(np.diff(first), percent)
+    levels = draw.integers(0, 8, 1 << 20).astype(np.uint64)
+    own, below = ([set(v[a:b].tolist()) for a, b in zip(at, at[1:])] for v, at in (ngram_join.signatures(np.concatenate(sets), first, r, levels, percent) for r in (rooms, rooms - 1)))
+    linked = 0
+    for i in range(0, len(sets), 2):
+        a, b = sorted((i, i + 1), key=lambda k: len(sets[k]))
+        if 100 * len(np.intersect1d(sets[a], sets[b])) >= percent * len(np.union1d(sets[a], sets[b])) and not np.array_equal(sets[a], sets[b]):
+            linked += 1
+            assert own[a] & (own[b] if rooms[a] == rooms[b] else below[b])
+    assert linked > 50
+    # Sets that share less than half of their n-grams hardly ever meet.
+    assert not any(own[i] & own[j] for i in range(0, len(sets), 2) for j in range(0, i, 2) if len(sets[i]) > 30)
