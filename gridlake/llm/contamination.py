@@ -12,17 +12,21 @@ only such runs are indexed. Results are the same as for an index of all words.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from gridlake.llm.words import lists, words_of
+from gridlake.llm.words import lists, running_hash, words_of
+from gridlake.session import work_dir
 
 WINDOW = 13
 #: Most phrase words that are searched for in one pass over the documents; more phrases take more passes.
 PASS_WORDS = 2_000_000
+#: Windows in one piece of a long item.
+PIECE_WINDOWS = 10_000
 #: Most words in one index, and how far apart positions are sampled.
 SHARD_WORDS = 1 << 20
 SAMPLE = 8
@@ -59,12 +63,12 @@ class FmIndex:
             low = np.where(bit, zeros + ones[low], low - ones[low])
         return at - low
 
-    def search(self, phrases: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For phrases of one length (rows): the row number and the start of every occurrence."""
-        alive = np.arange(len(phrases))
-        low, high = np.zeros(len(phrases), np.int64), np.full(len(phrases), len(self.before), np.int64)
-        for column in range(phrases.shape[1] - 1, -1, -1):
-            code = phrases[alive, column]
+    def search(self, text: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """For the phrases of ``length`` codes that begin at ``starts`` in ``text``: the phrase's number and the place of every occurrence."""
+        alive = np.arange(len(starts))
+        low, high = np.zeros(len(starts), np.int64), np.full(len(starts), len(self.before), np.int64)
+        for column in range(length - 1, -1, -1):
+            code = text[starts[alive] + column].astype(np.int64)
             known = code < len(self.first) - 1
             alive, code, low, high = alive[known], code[known], low[known], high[known]
             low, high = self.first[code] + self.rank(code, low), self.first[code] + self.rank(code, high)
@@ -115,24 +119,38 @@ def suffix_order(codes: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Phrases:
-    """Distinct windows of test items in word codes, by length, and the items (names) that have each."""
+    """Distinct windows of test items, by length, as places in the items' word codes, and the items that have each.
+
+    Owners are item numbers in a row, and where those of each window begin (one more entry at the end).
+    """
 
     vocabulary: np.ndarray
+    codes: np.ndarray
     windows: dict[int, np.ndarray]
-    owners: dict[int, list[list[str]]]
+    owners: dict[int, tuple[np.ndarray, np.ndarray]]
+    names: pa.Array
 
     @staticmethod
-    def of(items: list[tuple[str | None, str | None]], window: int) -> Phrases:
-        words = words_of(pa.array([text for _, text in items], pa.string()))
-        vocabulary = np.unique(words.hashes)
-        codes = np.searchsorted(vocabulary, words.hashes) + 1
-        rows: dict[int, dict[tuple[int, ...], set[str]]] = {}
-        for at, (item, _) in enumerate(items):
-            own = codes[words.first[at] : words.first[at + 1]].tolist()
-            length = min(window, len(own))
-            for start in range(len(own) - length + 1 if own else 0):
-                rows.setdefault(length, {}).setdefault(tuple(own[start : start + length]), set()).update([item] if item is not None else [])
-        return Phrases(vocabulary, {k: np.array(list(v), np.int64) for k, v in rows.items()}, {k: [sorted(x) for x in v.values()] for k, v in rows.items()})
+    def of(names: pa.Array, texts: pa.Array, window: int) -> Phrases:
+        words = words_of(texts)
+        vocabulary, codes = np.unique(words.hashes, return_inverse=True)
+        lengths = np.minimum(words.counts, window)
+        windows, owners = {}, {}
+        for length in np.unique(lengths[lengths > 0]).tolist():
+            own = np.flatnonzero(lengths == length)
+            runs = words.counts[own] - length + 1
+            item = np.repeat(own, runs)
+            start = np.arange(runs.sum()) + np.repeat(words.first[own] - (np.cumsum(runs) - runs), runs)
+            _, one, which = np.unique(running_hash(words.hashes, start, start + length), return_index=True, return_inverse=True)
+            order = np.argsort(which, kind="stable")
+            windows[length] = start[one].astype(np.int32)
+            owners[length] = item[order].astype(np.int32), np.searchsorted(which[order], np.arange(len(one) + 1))
+        return Phrases(vocabulary, (codes + 1).astype(np.int32), windows, owners, names)
+
+    def items(self, length: int, window: int) -> list[str]:
+        """The names of the items that have a window; items without a name are left out."""
+        item, first = self.owners[length]
+        return self.names.take(pa.array(item[first[window] : first[window + 1]])).drop_null().to_pylist()
 
 
 def occurrences(hashes: np.ndarray, first: np.ndarray, phrases: Phrases) -> list[tuple[int, np.ndarray, np.ndarray]]:
@@ -154,12 +172,32 @@ def occurrences(hashes: np.ndarray, first: np.ndarray, phrases: Phrases) -> list
         gaps = np.flatnonzero(np.diff(run[at])) + 1
         places = np.insert(at, gaps, -1)
         index = FmIndex(np.insert(codes[at], gaps, 0))
-        for length, windows in phrases.windows.items():
-            which, where = index.search(windows)
+        for length, starts in phrases.windows.items():
+            which, where = index.search(phrases.codes, starts, length)
             found.append((length, which, places[where]))
     return found
 
 
+def _pieces(items: DataFrame, window: int) -> DataFrame:
+    """(item, text, n_words): ``items`` (item, text) cut so that every window stands whole in exactly one piece."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = words_of(batch.column(1))
+            runs = np.where(words.counts > 0, np.maximum(words.counts - window + 1, 1), 0)
+            of, first, last = [], [], []
+            for row, n in enumerate(runs.tolist()):
+                for begin in range(0, n, PIECE_WINDOWS):
+                    of.append(row)
+                    first.append(int(words.first[row]) + begin)
+                    last.append(min(first[-1] + PIECE_WINDOWS + window - 1, int(words.first[row + 1])) - 1)
+            texts = [words.data[words.starts[a] : words.ends[b]].tobytes().decode() for a, b in zip(first, last)]
+            sizes = np.array(last, np.int64) - np.array(first, np.int64) + 1
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(of, pa.int64())), pa.array(texts, pa.string()), pa.array(sizes)], ["item", "text", "n_words"])
+
+    return items.mapInArrow(cut, "item string, text string, n_words long")
+
+
 def contamination(documents: DataFrame, items: DataFrame, window: int = WINDOW, into: str = "contamination") -> DataFrame:
     """Add a struct column (n_words, spans, items) to ``documents`` (text and any other columns).
 
@@ -169,19 +207,30 @@ def contamination(documents: DataFrame, items: DataFrame, window: int = WINDOW,
     ``items`` (item_id, text), as text. Null texts have no words. An item without
     item_id marks words but isn't listed. ``into`` must be a name that the
     documents don't have.
+
+    Each pass holds about PASS_WORDS words of items. Where they need several
+    passes, what one has found is written to the shared folder before the next.
     """
-    items = items.select(F.col("item_id").cast("string").alias("item"), "text").where("length(text) > 0").distinct()
-    letters = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    passes = max(1, -(-letters // (4 * PASS_WORDS)))
+    session = documents.sparkSession
+    pieces = _pieces(items.select(F.col("item_id").cast("string").alias("item"), "text").where("length(text) > 0").distinct(), window)
+    passes = max(1, -(-(pieces.agg(F.sum("n_words")).first()[0] or 0) // PASS_WORDS))
     nothing = F.struct(F.lit(0).cast("long").alias("n_words"), F.array().cast("array<struct<start: bigint, end: bigint>>").alias("spans"), F.array().cast("array<string>").alias("items"))
     documents = documents.withColumn(into, nothing)
+    folder = work_dir(session, "contamination") if passes > 1 else None
     for k in range(passes):
-        part = items if passes == 1 else items.where(F.pmod(F.xxhash64("item", "text"), F.lit(passes)) == k)
-        phrases = Phrases.of([tuple(r) for r in part.orderBy("item", "text").collect()], window)
+        part = pieces.where(F.pmod(F.xxhash64("item", "text"), F.lit(passes)) == k).select("item", "text").toArrow().combine_chunks()
+        phrases = Phrases.of(_column(part, "item"), _column(part, "text"), window)
         documents = documents.withColumn(into, _search(phrases)(F.col("text"), F.col(into)))
+        if k < passes - 1:
+            documents.write.parquet(f"{folder}/{k}")
+            documents = session.read.parquet(f"{folder}/{k}")
     return documents
 
 
+def _column(table: pa.Table, name: str) -> pa.Array:
+    return pa.concat_arrays([pa.array([], pa.string()), *(chunk.cast(pa.string()) for chunk in table[name].chunks)])
+
+
 def _search(phrases: Phrases):
     @F.arrow_udf(RESULT)
     def search(texts: pa.Array, earlier: pa.Array) -> pa.Array:
@@ -198,7 +247,7 @@ def _search(phrases: Phrases):
             np.add.at(change, where + length, -1)
             of = np.searchsorted(words.first, where, "right") - 1
             for text_at, window_at in np.unique(np.stack([of, which]), axis=1).T.tolist():
-                names[text_at].update(phrases.owners[length][window_at])
+                names[text_at].update(phrases.items(length, window_at))
         hit = np.cumsum(change[:n]) > 0
         text_of = words.text_of
         opens, closes = hit.copy(), hit.copy()

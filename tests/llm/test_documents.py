@@ -26,9 +26,10 @@ def test_license_phrases_and_notices(spark):
     assert labels[21] == {"gpl", "gpl-3.0"} and "copyright" in labels[22] and labels[23] == set()
 
 
-@pytest.mark.parametrize("pass_words", [2_000_000, 10])
-def test_contamination_equals_a_plain_search(spark, monkeypatch, pass_words):
+@pytest.mark.parametrize("pass_words, piece_windows", [(2_000_000, 10_000), (60, 3)])
+def test_contamination_equals_a_plain_search(spark, monkeypatch, pass_words, piece_windows):
     monkeypatch.setattr(contamination, "PASS_WORDS", pass_words)
+    monkeypatch.setattr(contamination, "PIECE_WINDOWS", piece_windows)
     items = [(i, prose(900 + i, 12 + i)) for i in range(8)] + [(8, "tiny item"), (9, None), (9, ""), (3, prose(950, 20))]
     texts = odd_texts() + [(100 + i, prose(i, 60) + " " + (items[i % 9][1] or "") * (1 + i % 2) + " " + prose(i + 50, 30)) for i in range(20)]
     windows = {}
