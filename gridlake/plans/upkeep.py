@@ -14,9 +14,10 @@ from gridlake.plans.layouts import EXPERIMENT_TABLES, build_layouts
 from gridlake.plans.rollup_jobs import STORED_ROLLUPS, seed_rollups
 from gridlake.session import configure, materialize, work_dir
 from gridlake.sources.messages import read_messages, read_meter_topics, validate_readings
+from gridlake.sources.repeats import remove_repeats
 from gridlake.sources.retention import expire_readings, expired_partitions
 from gridlake.sources.rollup_tables import open_rollup_tables, read_rollup, refresh_changed
-from gridlake.sources.tables import append_readings, compact_cold, create_table, list_files, merge_loads, partition_loads, read_stored
+from gridlake.sources.tables import append_readings, compact_cold, create_table, list_files, merge_loads, partition_loads, read_stored, read_table
 
 
 def meter_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,6 +62,15 @@ def refresh_changed_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     return open_rollup_tables(spark, rollups)
 
 
+def remove_repeated_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove readings that were stored more than once, correct the rollups, and return the readings that stay."""
+    configure(spark)
+    base = work_dir(spark, "repeats")
+    table = seed_readings_table(spark, data_dir, f"{base}/energy_readings")
+    remove_repeats(spark, table, seed_rollups(spark, data_dir, base), f"{base}/removed_readings")
+    return read_table(spark, table)
+
+
 def merge_load_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the messages of each day as a load of its own, merge the files of each partition, and count both."""
     configure(spark)

@@ -18,7 +18,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -153,11 +153,22 @@ def refresh_changed(spark: SparkSession, table: str, rollups: dict[str, str], lo
     if not load_ids:
         return {width: [] for width in rollups}
     touched = spark.read.parquet(*[f"{table}/{TOUCHED_DIR}/{load_id}" for load_id in load_ids])
-    # Partitions may be shorter than a day or longer; all that share a day with a touched bucket are read.
+    return refresh_buckets(stored.filter(whole_days(touched)), rollups, touched)
+
+
+def whole_days(touched: DataFrame) -> Column:
+    """A condition on ``chunk_start`` for all partitions that share a day with ``touched`` (touched: a time, chunk_start).
+
+    Partitions may be shorter than a day or longer.
+    """
     day = lambda seconds: seconds - F.pmod(seconds, F.lit(86_400))
     parts = touched.select("chunk_start", day(F.unix_seconds("touched")).alias("day")).distinct().collect()
-    within = F.col("chunk_start").isin([r[0] for r in parts]) | day(F.col("chunk_start")).isin([r[1] for r in parts])
-    readings, out = stored.filter(within), {}
+    return F.col("chunk_start").isin([r[0] for r in parts]) | day(F.col("chunk_start")).isin([r[1] for r in parts])
+
+
+def refresh_buckets(readings: DataFrame, rollups: dict[str, str], touched: DataFrame) -> dict[str, list[int]]:
+    """Replace the stored buckets in which ``touched`` (meter_id, touched: a time) lie by those of ``readings``; returns the rollup partitions rewritten, by width."""
+    spark, out = readings.sparkSession, {}
     for width, path in rollups.items():
         buckets = touched.select("meter_id", floor_ts("touched", width).alias("bucket")).distinct()
         chunks = [r[0] for r in buckets.select(chunk_start("bucket", ROLLUP_CHUNK)).distinct().collect()]

@@ -17,7 +17,7 @@ from gridlake.plans import REPORT_AS_OF, read_source, rollup_jobs, streams, upke
 from gridlake.plans.ingest import seed_readings_table
 from gridlake.schema import MESSAGES, READING_COLUMNS, ROLLUP
 from gridlake.session import configure
-from gridlake.sources import csvfiles, messages as M, retention, rollup_tables as R, tables as T
+from gridlake.sources import csvfiles, messages as M, repeats, retention, rollup_tables as R, tables as T
 from gridlake.streaming.rollups import tick_all
 from gridlake.streaming.scheduled import start_scheduled_service
 from tests.conftest import assert_same_rows, data_dir, duck
@@ -211,3 +211,33 @@ def test_partition_report_adds_up(spark):
     for r in report:
         assert r["compressed"] == (r["range_end"].replace(tzinfo=UTC) <= REPORT_AS_OF - timedelta(days=1))
         assert r["bytes_before"] > 0 and r["bytes_after"] > 0 and (r["compressed"] or r["bytes_before"] == r["bytes_after"])
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_readings_without_repeats_match_sql(spark, folder):
+    assert_same_rows(upkeep.remove_repeated_readings(spark, data_dir(folder)), duck(data_dir(folder)).sql(repeats.REMOVE_REPEATED_READINGS_SQL).fetchall())
+
+
+def test_repeats_go_once_and_rollups_follow(spark, scratch_dir):
+    configure(spark)
+    time, nan = datetime(2027, 1, 1, 5, 3, tzinfo=UTC), math.nan
+    # Made-up readings: repeats over several loads, and others that differ in one measure only.
+    first = [("a", time, 1.0, None, nan, 0.0, 2.0), ("a", time, 1.0, None, nan, None, 2.0), ("b", time + timedelta(days=1), 5.0, 1.0, 1.0, 1.0, 7.0)]
+    second = [("a", time, 1.0, None, nan, -0.0, 2.0)] * 3 + [("A", time, 1.0, None, nan, 0.0, 2.0)]
+    table, removed, columns = f"{scratch_dir}/readings", f"{scratch_dir}/removed", "meter_id string, timestamp timestamp, power double, voltage double, current double, frequency double, energy double"
+    for load, rows in (("first", first), ("second", second)):
+        T.append_readings(spark.createDataFrame(rows, columns), table, load_id=load, chunk_interval="3 hours")
+    rollups = {w: f"{scratch_dir}/{w.replace(' ', '_')}" for w in WIDTHS}
+    for width, path in rollups.items():
+        R.refresh_rollup(spark, T.read_table(spark, table), path, width)
+    assert repeats.removed_repeats(spark, table, removed).count() == 0
+    untouched = {r["path"] for r in T.list_files(spark, table).collect() if r["chunk_start"] > time.timestamp()}
+    assert len(repeats.remove_repeats(spark, table, rollups, removed)) == 1
+    left = T.read_table(spark, table)
+    assert left.count() == 4 and untouched <= {r["path"] for r in T.list_files(spark, table).collect()}
+    gone = repeats.removed_repeats(spark, table, removed).collect()
+    assert len(gone) == 3 and len({r["kept_id"] for r in gone}) == 1 and all(r["id"] > r["kept_id"] for r in gone)
+    assert audits.stale_rollups(left, R.open_rollup_tables(spark, rollups)).count() == 0
+    assert repeats.remove_repeats(spark, table, rollups, removed) == []
+    T.append_readings(spark.createDataFrame(second, columns), table, load_id="second")
+    assert T.read_table(spark, table).count() == 4
