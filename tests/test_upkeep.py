@@ -224,10 +224,10 @@ def test_repeats_go_once_and_rollups_follow(spark, scratch_dir):
     # Made-up readings: repeats over several loads, and others that differ in one measure only.
     first = [("a", time, 1.0, None, nan, 0.0, 2.0), ("a", time, 1.0, None, nan, None, 2.0), ("b", time + timedelta(days=1), 5.0, 1.0, 1.0, 1.0, 7.0)]
     second = [("a", time, 1.0, None, nan, -0.0, 2.0)] * 3 + [("A", time, 1.0, None, nan, 0.0, 2.0)]
-    table, removed, columns = f"{scratch_dir}/readings", f"{scratch_dir}/removed", "meter_id string, timestamp timestamp, power double, voltage double, current double, frequency double, energy double"
+    table, removed, columns = f"{scratch_dir}/repeats/readings", f"{scratch_dir}/repeats/removed", "meter_id string, timestamp timestamp, power double, voltage double, current double, frequency double, energy double"
     for load, rows in (("first", first), ("second", second)):
         T.append_readings(spark.createDataFrame(rows, columns), table, load_id=load, chunk_interval="3 hours")
-    rollups = {w: f"{scratch_dir}/{w.replace(' ', '_')}" for w in WIDTHS}
+    rollups = {w: f"{scratch_dir}/repeats/{w.replace(' ', '_')}" for w in WIDTHS}
     for width, path in rollups.items():
         R.refresh_rollup(spark, T.read_table(spark, table), path, width)
     assert repeats.removed_repeats(spark, table, removed).count() == 0
