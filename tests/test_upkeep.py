@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import re
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta, timezone
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from gridlake.operators import audits
 from gridlake.operators.rollups import POLICIES, WIDTHS, all_rollups
 from gridlake.plans import REPORT_AS_OF, read_source, rollup_jobs, streams, upkeep
+from gridlake.plans.benchmarks import plan_text
 from gridlake.plans.ingest import seed_readings_table
 from gridlake.schema import MESSAGES, READING_COLUMNS, ROLLUP
 from gridlake.session import configure
@@ -45,6 +47,12 @@ def test_gap_rounding_and_audit_of_fresh_rollups(spark):
     assert audits.stale_rollups(rows, all_rollups(rows)).count() == 0
 
 
+def test_gaps_hold_no_table_of_single_readings(spark):
+    plan = plan_text(upkeep.meter_reporting_gaps(spark, data_dir("sf0.001")))
+    assert "REPARTITION_BY_NUM" in plan
+    assert not re.search(r"Keys \[\d+\]: .*timestamp", plan)
+
+
 def _simulate(readings, as_of):
     """Every tick of every policy, one after the other, over readings (meter, time, received, power, energy)."""
     epoch, held = datetime(1970, 1, 1), {}
