@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gridlake.functions.time import chunk_start, parse_interval
 from gridlake.operators.filters import resolve_as_of
 from gridlake.operators.rollups import FULL_REFRESH_ROLLUPS_SQL, POLICIES, all_rollups
-from gridlake.session import spread
+from gridlake.session import spread_out
 
 ROLLUP_MEASURES = ["avg_power", "max_power", "total_energy"]
 
@@ -27,7 +27,7 @@ def reporting_gaps(r: DataFrame, interval: str = "5 minutes", piece: str = "1 ho
     """
     times = r.select("meter_id", "timestamp", chunk_start("timestamp", piece).alias("piece"))
     # Repeated readings stay: they have no distance from each other, and the last of them meets the next time.
-    times = spread(times, "meter_id", "piece")
+    times = spread_out(times, "meter_id", "piece")
     inside = times.select("meter_id", F.col("timestamp").alias("gap_start"), F.lead("timestamp").over(Window.partitionBy("meter_id", "piece").orderBy("timestamp")).alias("gap_end"))
     ends = times.groupBy("meter_id", "piece").agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("gap_start"))
     between = ends.select("meter_id", "gap_start", F.lead("first").over(Window.partitionBy("meter_id").orderBy("piece")).alias("gap_end"))
