@@ -86,6 +86,15 @@ def _log(spark: SparkSession, records: list[tuple], log_dir: str) -> DataFrame:
     return read_run_log(spark, paths).select(*RUN_LOG.fieldNames())
 
 
+def _baseline_plans(spark: SparkSession, path: str) -> list[tuple[str, str, Callable[[], DataFrame]]]:
+    """Q1 to Q4 on the table at ``path`` as it is now.
+
+    The table is opened once for all runs: listing its folders isn't part of what they time.
+    """
+    readings = read_readings(spark, path)
+    return [(qid, desc, lambda f=f: f(readings)) for qid, desc, f in BASELINE]
+
+
 def baseline_benchmark_by_layout(spark: SparkSession, data_dir: str, runs: int = 3) -> DataFrame:
     """Q1 to Q4, three runs each, on the 3-hour, 1-day and 1-week layouts."""
     configure(spark)
@@ -93,8 +102,7 @@ def baseline_benchmark_by_layout(spark: SparkSession, data_dir: str, runs: int =
     paths = build_layouts(spark, data_dir, base)
     records = []
     for name, path in paths.items():
-        plans = [(qid, desc, lambda f=f, p=path: f(read_readings(spark, p))) for qid, desc, f in BASELINE]
-        records += run_queries(spark, plans, LAYOUT_LABELS[name], base, runs)
+        records += run_queries(spark, _baseline_plans(spark, path), LAYOUT_LABELS[name], base, runs)
     return _log(spark, records, base)
 
 
@@ -145,14 +153,12 @@ def compression_experiment(spark: SparkSession, data_dir: str, runs: int = 3) ->
     before = materialize(file_listing(spark, paths, "before"))
     records = []
     for name, path in paths.items():
-        plans = [(qid, desc, lambda f=f, p=path: f(read_readings(spark, p))) for qid, desc, f in BASELINE]
-        records += run_queries(spark, plans, LAYOUT_LABELS[name], base, runs)
+        records += run_queries(spark, _baseline_plans(spark, path), LAYOUT_LABELS[name], base, runs)
     for path in paths.values():
         compact_cold(spark, path, "24 hours", REPORT_AS_OF)
     after = materialize(file_listing(spark, paths, "after"))
     for name, path in paths.items():
-        plans = [(qid, desc, lambda f=f, p=path: f(read_readings(spark, p))) for qid, desc, f in BASELINE]
-        records += run_queries(spark, plans, LAYOUT_LABELS[name] + "-compressed", base, runs)
+        records += run_queries(spark, _baseline_plans(spark, path), LAYOUT_LABELS[name] + "-compressed", base, runs)
     sizes = compression_report(before.unionByName(after)).withColumn(
         "layout", F.create_map(*[F.lit(x) for kv in LAYOUT_LABELS.items() for x in kv])[F.col("table_name")]
     )
