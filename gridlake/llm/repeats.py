@@ -173,5 +173,6 @@ def without_repeats(documents: DataFrame, min_words: int = MIN_WORDS, into: str
 
     row_key, runs = free_name("row_key", documents), free_name("repeated_runs", documents)
     joined = documents.withColumn(row_key, key).join(repeats.select(F.col("row_key").alias(row_key), F.col("runs").alias(runs)), row_key, "left")
-    changed = cut(F.when(F.col(runs).isNotNull(), F.col("text")), F.col(runs))
+    # Filters on the result stay behind this step: moved before it, they would run it a second time, in more Python workers.
+    changed = cut.asNondeterministic()(F.when(F.col(runs).isNotNull(), F.col("text")), F.col(runs))
     return joined.withColumn(into, F.coalesce(changed, F.col("text"))).drop(row_key, runs)

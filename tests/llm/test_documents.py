@@ -88,6 +88,13 @@ def test_later_repeats_of_a_passage_go(spark):
     assert kept == {1: texts[0][1], 2: texts[1][1].replace(passage + "\n", ""), 3: texts[2][1], 4: None, 5: ""}
 
 
+def test_a_filter_on_kept_text_does_not_cut_passages_twice(spark, capsys):
+    kept = repeats.without_repeats(table(spark, [(1, prose(1, 80)), (2, prose(1, 80)), (3, prose(2, 80))])).where("length(kept_text) > 0")
+    kept.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert sorted(r["doc_id"] for r in kept.collect()) == [1, 3]
+
+
 def test_repeats_equal_those_of_a_plain_search(spark):
     shared, periodic = prose(60, 130).split(), prose(61, 7).split()
     texts = odd_texts() + [(100 + i, prose(200 + i, 20 + i) + ' "' + " ".join(shared[3 * i : 3 * i + 46 + i]) + ". " + prose(300 + i, 30)) for i in range(20)]
