@@ -25,12 +25,14 @@ from gridlake.llm.components import components
 from gridlake.llm.frequencies import cells, document_frequencies
 from gridlake.llm.joins import small, tidy
 from gridlake.llm.words import NOT_SPACE, distinct_per_text, lists, mix, shingles, sums_by_text, words_of
-from gridlake.session import work_dir
+from gridlake.session import passing_dir, passing_shuffles, work_dir
 
 #: Most n-grams (8 bytes each) in one block of a cluster; two blocks meet in a task.
 BLOCK_NGRAMS = 1_000_000
 #: Most candidate documents or shared segments (about 50 bytes each) that are sent to all executors; more are joined by a shuffle.
 BROADCAST_ROWS = 500_000
+#: Signatures are compared in so many parts, one after the other: those of all documents together take more disk than the texts.
+SIGNATURE_PARTS = 4
 
 
 def ngram_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -222,6 +224,15 @@ def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> Data
     within a component (null without words). N-grams and sets are compared by 58- and 64-bit hashes.
     """
     session = documents.sparkSession
+    stored = work_dir(session, "near-duplicates")
+    with passing_dir(session, "ngram-sets") as folder, passing_shuffles(session):
+        _near_duplicates(documents, n, percent, folder).write.parquet(stored)
+    return session.read.parquet(stored)
+
+
+def _near_duplicates(documents: DataFrame, n: int, percent: int, folder: str) -> DataFrame:
+    """What ``near_duplicates`` returns, not yet computed; its intermediate tables are in ``folder``."""
+    session = documents.sparkSession
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_key"))
     counts = document_frequencies(documents.select("text"), lambda texts: ngram_sets(texts, n)[0])
     levels = np.log2(1 + counts / (1 + counts.mean())).astype(np.uint64) * np.uint64(2)
@@ -238,7 +249,6 @@ def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> Data
                 ["doc_id", "text_key", "size", "set_key", "room", "own", "below"],
             )
 
-    folder = work_dir(session, "ngram-sets")
     columns = "doc_id long, text_key long, size long, set_key long, room long, own array<long>, below array<long>"
     documents.mapInArrow(tidy(describe), columns).write.parquet(f"{folder}/documents")
     described = session.read.parquet(f"{folder}/documents")
@@ -247,13 +257,15 @@ def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> Data
     own = F.struct(F.lit(True).alias("at_home"), F.col("room"), F.col("own").alias("signatures"))
     below = F.struct(F.lit(False).alias("at_home"), (F.col("room") - 1).alias("room"), F.col("below").alias("signatures"))
     entries = described.select("set_key", "size", F.explode(F.array(own, below)).alias("e")).select("set_key", "size", "e.at_home", "e.room", F.explode("e.signatures").alias("signature"))
-    # Signatures that different sets share; copies of one set don't count. Sets that are all from the class above meet in their own room.
-    shared = entries.groupBy("signature").agg(F.min("set_key").alias("low"), F.max("set_key").alias("high"), F.max("at_home").alias("some")).where("low < high AND some")
-    shared.select("signature", "low").write.parquet(f"{folder}/shared")
-    shared = small(session.read.parquet(f"{folder}/shared"), BROADCAST_ROWS)
-    entries.join(shared, "signature").select(
-        "set_key", "size", F.xxhash64("set_key", "room").alias("node"), F.xxhash64("low", "room").alias("b")
-    ).distinct().write.parquet(f"{folder}/meetings")
+    for part in range(SIGNATURE_PARTS):
+        these = entries.where(F.pmod("signature", F.lit(SIGNATURE_PARTS)) == part)
+        # Signatures that different sets share; copies of one set don't count. Sets that are all from the class above meet in their own room.
+        shared = these.groupBy("signature").agg(F.min("set_key").alias("low"), F.max("set_key").alias("high"), F.max("at_home").alias("some")).where("low < high AND some")
+        shared.select("signature", "low").write.parquet(f"{folder}/shared-{part}")
+        shared = small(session.read.parquet(f"{folder}/shared-{part}"), BROADCAST_ROWS)
+        these.join(shared, "signature").select(
+            "set_key", "size", F.xxhash64("set_key", "room").alias("node"), F.xxhash64("low", "room").alias("b")
+        ).distinct().write.mode("append").parquet(f"{folder}/meetings")
     meetings = session.read.parquet(f"{folder}/meetings")
     clusters = components(meetings.where("node != b").select(F.col("node").alias("a"), "b"))
 
@@ -321,9 +333,8 @@ def distinct_documents(documents: DataFrame, n: int = 5, percent: int = 80) -> D
 
     All columns stay. Documents without words belong to no group and all stay.
     """
-    folder = work_dir(documents.sparkSession, "near-duplicates")
-    near_duplicates(documents, n, percent).where("group_key IS NOT NULL").write.parquet(f"{folder}/groups")
-    groups = documents.sparkSession.read.parquet(f"{folder}/groups")
+    folder = work_dir(documents.sparkSession, "distinct-documents")
+    groups = near_duplicates(documents, n, percent).where("group_key IS NOT NULL")
     place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_key")
     kept = groups.groupBy("group_key").agg(F.min(place).alias("kept"), F.count("*").alias("n")).where("n > 1").drop("n")
     rows = groups.join(kept, "group_key").groupBy("doc_id", "text_key").agg(F.min(place.eqNullSafe(F.col("kept"))).alias("stays"), F.count("*").alias("copies"))

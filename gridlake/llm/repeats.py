@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from gridlake.llm.joins import free_name, tidy
 from gridlake.llm.words import NOT_SPACE, Words, running_hash, words_of
-from gridlake.session import work_dir
+from gridlake.session import passing_dir, passing_shuffles, work_dir
 
 MIN_WORDS = 50
 #: Bits of the table that tells which stretches to compare by windows (8 MB). Stretches that share a bit cost time only.
@@ -90,7 +90,16 @@ def repeated_windows(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFr
     neighbouring windows. Earlier is a smaller doc_id, or a place further up in
     the same text.
     """
-    session, folder = documents.sparkSession, work_dir(documents.sparkSession, "line-repeats")
+    session = documents.sparkSession
+    stored = work_dir(session, "line-repeats")
+    with passing_dir(session, "stretches") as folder, passing_shuffles(session):
+        _repeated_windows(documents, min_words, folder).write.parquet(stored)
+    return session.read.parquet(stored)
+
+
+def _repeated_windows(documents: DataFrame, min_words: int, folder: str) -> DataFrame:
+    """What ``repeated_windows`` returns, not yet computed; its intermediate tables are in ``folder``."""
+    session = documents.sparkSession
 
     def saved(frame: DataFrame, name: str) -> DataFrame:
         frame.write.parquet(f"{folder}/{name}")
@@ -120,7 +129,7 @@ def repeated_windows(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFr
     single = saved(documents.mapInArrow(tidy(windows), "doc_id long, row_key long, start int, content long"), "windows").withColumn("size", F.lit(1))
     first_windows = saved(single.groupBy("content").agg(place, F.count("*").alias("n")).where("n > 1"), "first-windows")
     later = _later(shared, "content", first.where("n > 1")).union(_later(single, "content", first_windows))
-    return saved(later.groupBy("row_key").agg(F.collect_set(F.struct("start", "size")).alias("runs")), "repeats")
+    return later.groupBy("row_key").agg(F.collect_set(F.struct("start", "size")).alias("runs"))
 
 
 def _bounds(words: Words) -> np.ndarray:

@@ -1,10 +1,14 @@
 import random
+import time
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
 
 from gridlake.llm import ngram_join
 from gridlake.llm.components import components
+from gridlake.session import checkpoint_root
 from tests.llm.samples import lower, odd_texts, prose, table
 
 
@@ -89,3 +93,28 @@ def test_sets_that_are_alike_share_a_signature(percent):
     assert linked > 50
     # Sets that share less than half of their n-grams hardly ever meet.
     assert not any(own[i] & own[j] for i in range(0, len(sets), 2) for j in range(0, i, 2) if len(sets[i]) > 30)
+
+
+def test_intermediate_tables_and_shuffle_files_are_removed(spark):
+    """Only small results stay on disk: neither n-gram sets nor what the queries on them have shuffled."""
+    texts = [(i, edited(i, prose(i // 2, 400), i % 2)) for i in range(200)]
+    work = Path(urlparse(checkpoint_root(spark)).path) / "gridlake"
+    blocks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+    shuffled = lambda: {str(p) for d in blocks.localDirs() for p in Path(d.getPath()).rglob("shuffle_*.data")}
+    folders, files = set(work.glob("*")), shuffled()
+    assert ngram_join.near_duplicates(table(spark, texts)).select("component_id").distinct().count() == 100
+    assert {p.name.rpartition("-")[0] for p in set(work.glob("*")) - folders} == {"near-duplicates"}
+    # Files go shortly after a query's end. The last query here is the test's own and keeps its files.
+    for _ in range(50):
+        left = shuffled() - files
+        if len(left) <= 20:
+            break
+        time.sleep(0.2)
+    assert len(left) <= 20
+
+
+def test_groups_are_the_same_when_nothing_is_broadcast(spark, monkeypatch):
+    texts = [(i, edited(i, prose(i // 3, 90), i % 3)) for i in range(60)]
+    monkeypatch.setattr(ngram_join, "BROADCAST_ROWS", -1)
+    found = ngram_join.near_duplicates(table(spark, texts), 5, 80).select("doc_id", "n_shingles", "component_id").collect()
+    assert sorted(map(tuple, found), key=str) == expected_groups(texts, 5, 80)
